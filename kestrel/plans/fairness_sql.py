@@ -38,3 +38,9 @@ FROM (SELECT *, date_trunc('hour', started_at) AS hour,
              recorded_at > date_trunc('hour', started_at) + INTERVAL 25 HOUR AS is_late FROM e)
 GROUP BY hour
 """
+
+DINER_ACTIVITY_WITH_LAST_RECORD = EVENTS + """
+SELECT a.diner_id, a.event_count, a.total_wait, a.unmeasured, l.last_recorded_at
+FROM act a LEFT JOIN (SELECT diner_id, max(recorded_at) AS last_recorded_at FROM e GROUP BY diner_id) l
+USING (diner_id)
+"""

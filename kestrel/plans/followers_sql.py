@@ -87,3 +87,7 @@ SELECT t.target AS user_id,
        (SELECT count(*) FROM x WHERE x.target = t.target) AS two_hop
 FROM t
 """
+
+FOLLOWER_COUNTS_WITH_LAST_ARRIVAL = COUNTED_LINES + """
+SELECT user_id, count(*) AS followers, max(arrived_at) AS last_arrived_at FROM counted GROUP BY user_id
+"""
