@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 # Term delimiters: space, tab, line feed, carriage return and form feed.
 DELIMITERS = "[ \\t\\n\\r\\f]+"
@@ -25,7 +26,7 @@ def clean_terms(text: Column, min_length: int = MIN_TERM_LENGTH) -> Column:
     return F.filter(F.split(stripped, DELIMITERS), lambda t: F.length(t) >= min_length)
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(ArrayType(LongType()))
 def _count_each(texts: pd.Series, terms: pd.Series) -> pd.Series:
     """Non-overlapping occurrences of each term in its text, at least 1."""
     return pd.Series(
