@@ -26,14 +26,6 @@ def clean_terms(text: Column, min_length: int = MIN_TERM_LENGTH) -> Column:
     return F.filter(F.split(stripped, DELIMITERS), lambda t: F.length(t) >= min_length)
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _count_each(texts: pd.Series, terms: pd.Series) -> pd.Series:
-    """Non-overlapping occurrences of each term in its text, at least 1."""
-    return pd.Series(
-        [[max(1, text.count(t)) for t in ts] for text, ts in zip(texts, terms)]
-    )
-
-
 def substring_counts(text: Column, terms: Column) -> Column:
     """``array<struct<term, tf>>``: each term with its non-overlapping
     occurrences in ``text``, raised to 1.
@@ -41,5 +33,12 @@ def substring_counts(text: Column, terms: Column) -> Column:
     Counting runs in Arrow batches with Python's ``str.count``, one scan of
     the text per distinct term, inside the row that holds the text.
     """
-    counts = _count_each(F.coalesce(text, F.lit("")), terms)
+    @F.pandas_udf(ArrayType(LongType()))
+    def count_each(texts: pd.Series, terms: pd.Series) -> pd.Series:
+        """Non-overlapping occurrences of each term in its text, at least 1."""
+        return pd.Series(
+            [[max(1, text.count(t)) for t in ts] for text, ts in zip(texts, terms)]
+        )
+
+    counts = count_each(F.coalesce(text, F.lit("")), terms)
     return F.arrays_zip(terms.alias("term"), counts.alias("tf"))

@@ -17,15 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest and drop the rest."""
-    if len(counts) <= k:
-        return counts
-    threshold = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > threshold] - threshold
-    return kept
-
-
 def frequent_items(df: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
     """Misra-Gries estimates ``(key, est)`` with at most ``k`` rows, and the row total.
 
@@ -44,6 +35,14 @@ def frequent_items(df: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
     )
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Defined inside the task function so that it ships with it by value.
+        def reduce_counters(counts: pd.Series) -> pd.Series:
+            """Keep at most ``k`` counters: subtract the (k+1)-th largest, drop the rest."""
+            if len(counts) <= k:
+                return counts
+            threshold = counts.nlargest(k + 1).iloc[-1]
+            return counts[counts > threshold] - threshold
+
         counters = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
@@ -52,7 +51,7 @@ def frequent_items(df: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
             if values.empty:
                 continue
             counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            counters = _reduce_counters(counters, k)
+            counters = reduce_counters(counters)
         out = pd.DataFrame({key: counters.index, "est": counters.values.astype("int64")})
         out["is_total"] = 0
         totals = pd.DataFrame({key: [None], "est": [total], "is_total": [1]})

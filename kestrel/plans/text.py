@@ -130,7 +130,7 @@ def stop_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def postings_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings that survive the derived stop list."""
-    return load_corpus(spark, tables_dir).postings()
+    return load_corpus(spark, tables_dir).postings().select("doc_id", "term", "tf")
 
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
