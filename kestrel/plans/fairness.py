@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import fairness as fa
 from kestrel.operators import sketches
-from kestrel.session import read_table, work_path
+from kestrel.session import output_path, read_table
 from kestrel.sources import meals
 
 
@@ -22,10 +22,10 @@ def _diners(spark: SparkSession, tables_dir: str) -> DataFrame:
 def meal_events_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct events of known diners to a table, with a late flag; the rest to a quarantine."""
     raw, diners = read_table(spark, tables_dir, "meal_events"), _diners(spark, tables_dir)
-    path = work_path(spark, "meal_events_clean")
+    path = output_path(spark, tables_dir, "meal_events_clean")
     meals.clean_events(raw, diners).write.mode("overwrite").parquet(path)
     meals.unknown_diner_events(raw, diners).write.mode("overwrite").parquet(
-        work_path(spark, "meal_events_quarantine")
+        output_path(spark, tables_dir, "meal_events_quarantine")
     )
     return spark.read.parquet(path)
 
@@ -53,8 +53,8 @@ def table_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_meals_late(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meals per UTC hour, on time or late; late events also go to a side table."""
     events = _events(spark, tables_dir).persist()
-    fa.late_meals(events).write.mode("overwrite").parquet(work_path(spark, "late_meals"))
-    path = work_path(spark, "hourly_meals")
+    fa.late_meals(events).write.mode("overwrite").parquet(output_path(spark, tables_dir, "late_meals"))
+    path = output_path(spark, tables_dir, "hourly_meals")
     fa.hourly_meals(events).write.mode("overwrite").parquet(path)
     events.unpersist()
     return spark.read.parquet(path)

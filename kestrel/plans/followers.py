@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from kestrel.operators import followers as fo
 from kestrel.operators import graph, sketches
-from kestrel.session import fresh_path, read_table, work_path
+from kestrel.session import fresh_path, output_path, read_table
 from kestrel.sources import follow_log, text_io
 
 COUNT_SCHEMA = StructType(
@@ -47,13 +47,13 @@ def follow_edges_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the log into an edges table and a quarantine of bad lines; rerun replaces."""
     lines = follow_log.distinct_lines(_lines(spark, tables_dir))
     parsed = follow_log.parse_lines(lines).persist()
-    edges_path = work_path(spark, "follow_edges")
+    edges_path = output_path(spark, tables_dir, "follow_edges")
     parsed.where(F.col("reason").isNull()).select(*follow_log.EDGE_COLUMNS).write.mode(
         "overwrite"
     ).parquet(edges_path)
     parsed.where(F.col("reason").isNotNull()).select(
         "line_no", "line", "source_file", "reason"
-    ).write.mode("overwrite").parquet(work_path(spark, "follow_edges_quarantine"))
+    ).write.mode("overwrite").parquet(output_path(spark, tables_dir, "follow_edges_quarantine"))
     parsed.unpersist()
     return spark.read.parquet(edges_path)
 
@@ -65,14 +65,14 @@ def follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean followers over followed users, also written as one labelled text line."""
-    path = work_path(spark, "mean_followers")
+    path = output_path(spark, tables_dir, "mean_followers")
     text_io.labelled_value_sink(fo.follower_average(_counts(spark, tables_dir)), "avg_followers", path)
     return text_io.labelled_value_read(spark, path, "avg_followers", "double")
 
 
 def follower_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per exact follower count, written as ascending tab-separated lines."""
-    path = work_path(spark, "follower_histogram")
+    path = output_path(spark, tables_dir, "follower_histogram")
     hist = fo.follower_distribution(_counts(spark, tables_dir))
     text_io.kv_text_sink(hist, path, order_by=["followers"])
     schema = "followers bigint, users bigint"
@@ -81,7 +81,7 @@ def follower_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_followed_users(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` most-followed users, written as ``user_id<TAB>followers`` in rank order."""
-    path = work_path(spark, "most_followed_users")
+    path = output_path(spark, tables_dir, "most_followed_users")
     top = fo.top_followed(_counts(spark, tables_dir), k)
     text_io.kv_text_sink(top.select("user_id", "followers").coalesce(1), path)
     back = text_io.kv_text_read(spark, path, COUNT_SCHEMA)
@@ -108,9 +108,9 @@ def distinct_follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_follows_late(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day, on-time and late lines; late lines go to a side table."""
     edges = _edges(spark, tables_dir).persist()
-    fo.late_follows(edges).write.mode("overwrite").parquet(work_path(spark, "late_follows"))
+    fo.late_follows(edges).write.mode("overwrite").parquet(output_path(spark, tables_dir, "late_follows"))
     result = fo.daily_follows(edges)
-    path = work_path(spark, "daily_follows")
+    path = output_path(spark, tables_dir, "daily_follows")
     result.write.mode("overwrite").parquet(path)
     edges.unpersist()
     return spark.read.parquet(path)

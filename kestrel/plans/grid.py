@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import grid
-from kestrel.session import read_table, work_path
+from kestrel.session import output_path, read_table
 from kestrel.sources import life
 
 
@@ -18,11 +18,11 @@ def cells_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct valid cells to a table; unknown boards and outside cells to a quarantine."""
     cells, boards = _inputs(spark, tables_dir)
     checked = life.check_cells(cells, boards).persist()
-    path = work_path(spark, "cells_clean")
+    path = output_path(spark, tables_dir, "cells_clean")
     checked.where(F.col("reason").isNull()).select("board_id", "r", "c").write.mode("overwrite").parquet(path)
     checked.where(F.col("reason").isNotNull()).select("board_id", "r", "c", "reason").write.mode(
         "overwrite"
-    ).parquet(work_path(spark, "cells_quarantine"))
+    ).parquet(output_path(spark, tables_dir, "cells_quarantine"))
     checked.unpersist()
     return spark.read.parquet(path)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import graph
 from kestrel.operators import links as lk
-from kestrel.session import materialize, read_table, work_path
+from kestrel.session import materialize, output_path, read_table
 from kestrel.sources import crawl
 from kestrel.sources.versioned_table import VersionedTable
 
@@ -29,7 +29,7 @@ def pages_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     fetches = read_table(spark, tables_dir, "crawl_pages")
     incoming = crawl.latest_pages(fetches)
     newest = fetches.agg(F.max("fetched_at")).first()[0]
-    table = VersionedTable(spark, work_path(spark, "pages"))
+    table = VersionedTable(spark, output_path(spark, tables_dir, "pages"))
     table.merge(f"through-{newest:%Y%m%dT%H%M%S%f}" if newest else "empty",
                 lambda current: crawl.merge_latest(None, incoming) if current is None else current)
     return table.current().select(*crawl.PAGE_COLUMNS)
@@ -81,7 +81,7 @@ def crawl_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _pages(spark, tables_dir)
     seeds = read_table(spark, tables_dir, "crawl_seeds")
     archive = lk.page_archive(lk.link_reach(_pairs(pages), pages, seeds), pages)
-    path = work_path(spark, "crawl_archive")
+    path = output_path(spark, tables_dir, "crawl_archive")
     archive.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "seed_id"
     ).parquet(path)

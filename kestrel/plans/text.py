@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import sketches
 from kestrel.operators import text as tx
-from kestrel.session import materialize, read_table, work_path
+from kestrel.session import materialize, output_path, read_table
 from kestrel.sources import text_io, wiki_xml
 from kestrel.sources.versioned_table import VersionedTable
 
@@ -57,7 +57,7 @@ def wiki_pages_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     fragments = _fragments(spark, tables_dir)
     wiki_xml.unparsable_fragments(fragments).write.mode("overwrite").parquet(
-        work_path(spark, "wiki_quarantine")
+        output_path(spark, tables_dir, "wiki_quarantine")
     )
     pages = materialize(
         wiki_xml.parse_pages(fragments).where(F.col("doc_id").isNotNull()).select(
@@ -66,7 +66,7 @@ def wiki_pages_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     dumps = pages.groupBy("dump_name").agg(F.max("dumped_at").alias("at")).orderBy("at", "dump_name").collect()
-    table = VersionedTable(spark, work_path(spark, "wiki_documents"))
+    table = VersionedTable(spark, output_path(spark, tables_dir, "wiki_documents"))
     for dump in dumps:
         batch = pages.where(F.col("dump_name") == dump["dump_name"])
 
@@ -92,7 +92,7 @@ def wiki_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wiki_document_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of documents, written as one labelled text line."""
     docs = wiki_xml.wiki_documents(_fragments(spark, tables_dir)).select("doc_id")
-    path = work_path(spark, "wiki_document_count")
+    path = output_path(spark, tables_dir, "wiki_document_count")
     text_io.labelled_value_sink(tx.document_count(docs), "n_docs", path)
     return text_io.labelled_value_read(spark, path, "n_docs", "bigint")
 
@@ -156,10 +156,10 @@ def inverted_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole index: persisted as a table and written as one text line per word."""
     c = load_corpus(spark, tables_dir)
     index = tx.inverted_index(tx.top_postings(tx.tfidf(c.postings(), c.n_docs), 20))
-    path = work_path(spark, "inverted_index")
+    path = output_path(spark, tables_dir, "inverted_index")
     index.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    text_io.index_text_sink(stored, work_path(spark, "inverted_index_text"))
+    text_io.index_text_sink(stored, output_path(spark, tables_dir, "inverted_index_text"))
     return stored
 
 
@@ -171,7 +171,7 @@ def inverted_index_case_merged(spark: SparkSession, tables_dir: str) -> DataFram
     scored = merged.join(dfs, "word").withColumn("score", F.col("tf") * F.col("idf"))
     top = tx.top_postings(scored, 20, order_cols=[])
     index = tx.inverted_index(top)
-    path = work_path(spark, "inverted_index_case_merged")
+    path = output_path(spark, tables_dir, "inverted_index_case_merged")
     index.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

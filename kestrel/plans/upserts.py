@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.parse import utc_day
 from kestrel.operators import fairness as fa
-from kestrel.session import fresh_path, read_table, work_path
+from kestrel.session import fresh_path, output_path, read_table
 from kestrel.sources import follow_log, meals
 from kestrel.sources.versioned_table import VersionedTable
 
@@ -44,7 +44,7 @@ def follower_counts_upsert(spark: SparkSession, tables_dir: str, table_root: str
         F.count(F.lit(1)).alias("followers"), F.max("arrived_at").alias("last_arrived_at")
     )
     stored, days = _daily(spark, per_day, "follow_lines")
-    table = VersionedTable(spark, table_root or work_path(spark, "follower_counts_table"))
+    table = VersionedTable(spark, table_root or output_path(spark, tables_dir, "follower_counts_table"))
     for day in days:
         rows = stored.where(F.col("day") == F.lit(day))
         table.merge(f"{day:%Y-%m-%d}", lambda cur, rows=rows: merge_follower_counts(cur, rows))
@@ -85,7 +85,7 @@ def diner_activity_upsert(spark: SparkSession, tables_dir: str, table_root: str
         F.max("recorded_at").alias("last_recorded_at"),
     )
     stored, days = _daily(spark, per_day, "meal_events")
-    table = VersionedTable(spark, table_root or work_path(spark, "diner_activity_table"))
+    table = VersionedTable(spark, table_root or output_path(spark, tables_dir, "diner_activity_table"))
     idle = fa.entity_activity(events.limit(0), diners).select(*ACTIVITY_COLUMNS)
     table.merge("initial-diners", lambda cur: idle if cur is None else cur)
     for day in days:

@@ -7,6 +7,7 @@ only a local-mode session without it gets a private scratch folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -50,6 +51,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "kestrel", *parts])
 
 
+def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A stable path for a table a job keeps for the source tables in ``tables_dir``.
+
+    Each source folder gets its own namespace, so a merge history or a rerun
+    over one source never answers for another.
+    """
+    source = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, f"source={key}", *parts)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the checkpoint folder."""
     return work_path(spark, *parts, uuid.uuid4().hex)

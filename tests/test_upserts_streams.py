@@ -62,3 +62,14 @@ def test_follower_stream_restart(spark, tmp_path):
     want = sorted(tuple(r) for r in fo.follower_counts(follow_log.follow_edges(lines)).collect())
     assert first > 0 and got == want
     assert len(os.listdir(table)) >= 2
+
+
+def test_upsert_tables_are_kept_per_source_folder(spark, tmp_path):
+    lines = follow_rows(spark)
+    fewer = lines.where(F.col("line_no") % 3 != 0)
+    for name, df in (("a", lines), ("b", fewer)):
+        df.write.parquet(str(tmp_path / name / "follow_lines.parquet"))
+    for name, df in (("a", lines), ("b", fewer)):
+        got = upserts.follower_counts_upsert(spark, str(tmp_path / name))
+        want = fo.follower_counts(follow_log.follow_edges(df))
+        assert sorted((r.user_id, r.followers) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
