@@ -43,9 +43,17 @@ def last_revision_text(revisions) -> F.Column:
 
 
 def latest_documents(pages: DataFrame) -> DataFrame:
-    """One row per ``doc_id`` from its newest fragment: ``doc_id, title, text, dump_name``."""
+    """One row per ``doc_id`` from its newest fragment: ``doc_id, title, text, dump_name``.
+
+    Pages are hash-partitioned by ``doc_id`` into the session's shuffle
+    partition count before the grouping, which then needs no further
+    exchange. The explicit count keeps adaptive execution from merging the
+    result into a few byte-sized partitions: the per-document work that
+    follows (tokenizing, substring counts) is CPU-bound, not I/O-bound.
+    """
     good = pages.where(F.col("doc_id").isNotNull())
-    chosen = good.groupBy("doc_id").agg(
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = good.repartition(partitions, "doc_id").groupBy("doc_id").agg(
         F.max_by(
             F.struct(
                 F.col("title"),
