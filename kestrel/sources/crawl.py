@@ -18,12 +18,19 @@ def distinct_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def latest_pages(fetches: DataFrame) -> DataFrame:
-    """One row per url: its latest fetch, ``fetches`` (distinct fetch ids) and ``is_live``."""
-    latest = distinct_fetches(fetches).groupBy("url").agg(
+    """One row per url: its latest fetch, ``fetches`` (distinct fetch ids) and ``is_live``.
+
+    Re-delivered copies repeat a whole row, so they cannot change the latest
+    fetch and only the count needs them removed; grouping by url alone, with
+    a distinct count, shuffles the page bodies once instead of twice. The
+    explicit hash partitioning by url also serves the distinct count's
+    (url, fetch_id) grouping, so no second exchange is planned.
+    """
+    latest = fetches.repartition("url").groupBy("url").agg(
         F.max_by(
             F.struct("fetch_id", "fetched_at", "status", "html"), F.struct("fetched_at", "fetch_id")
         ).alias("l"),
-        F.count(F.lit(1)).alias("fetches"),
+        F.count_distinct("fetch_id").alias("fetches"),
     )
     return latest.select(
         "url", "l.fetch_id", "l.fetched_at", "l.status", "l.html", "fetches",

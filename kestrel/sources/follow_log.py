@@ -40,16 +40,21 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def follow_edges(lines: DataFrame) -> DataFrame:
-    """Counted lines as edges: ``line_no, user_id, follower_id, followed_at, arrived_at``."""
-    parsed = parse_lines(distinct_lines(lines))
-    return parsed.where(F.col("reason").isNull()).select(*EDGE_COLUMNS)
+    """Counted lines as edges: ``line_no, user_id, follower_id, followed_at, arrived_at``.
+
+    Copies of a line parse alike, so lines are parsed and filtered before the
+    de-duplication, whose shuffle then carries fixed-width ids and times
+    instead of the raw text.
+    """
+    parsed = parse_lines(lines)
+    return distinct_lines(parsed.where(F.col("reason").isNull()).select(*EDGE_COLUMNS))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines whose user part does not parse, with the raw line and a reason."""
-    parsed = parse_lines(distinct_lines(lines))
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "line_no", "line", "source_file", "reason"
+    parsed = parse_lines(lines)
+    return distinct_lines(
+        parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "source_file", "reason")
     )
 
 
