@@ -19,9 +19,16 @@ from kestrel.sources import follow_log, meals
 from kestrel.sources.versioned_table import VersionedTable
 
 
-def _daily(spark: SparkSession, per_day: DataFrame, name: str) -> tuple[DataFrame, list]:
+def _daily(spark: SparkSession, per_day: DataFrame, key: str, name: str) -> tuple[DataFrame, list]:
+    """Stage the per-(day, key) rows as a day-partitioned table; return it and its days.
+
+    Range partitioning on (day, key) puts each day in a few contiguous tasks,
+    so each day folder gets a few files, while a heavy day still splits over
+    several tasks.
+    """
     path = fresh_path(spark, name + "_daily")
-    per_day.write.partitionBy("day").parquet(path)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_day.repartitionByRange(partitions, "day", key).write.partitionBy("day").parquet(path)
     stored = spark.read.parquet(path)
     days = [r["day"] for r in stored.select("day").distinct().orderBy("day").collect()]
     return stored, days
@@ -43,7 +50,7 @@ def follower_counts_upsert(spark: SparkSession, tables_dir: str, table_root: str
     per_day = edges.groupBy(utc_day(F.col("arrived_at")).alias("day"), "user_id").agg(
         F.count(F.lit(1)).alias("followers"), F.max("arrived_at").alias("last_arrived_at")
     )
-    stored, days = _daily(spark, per_day, "follow_lines")
+    stored, days = _daily(spark, per_day, "user_id", "follow_lines")
     table = VersionedTable(spark, table_root or output_path(spark, tables_dir, "follower_counts_table"))
     for day in days:
         rows = stored.where(F.col("day") == F.lit(day))
@@ -84,7 +91,7 @@ def diner_activity_upsert(spark: SparkSession, tables_dir: str, table_root: str
         F.count_if(F.col("wait_ms").isNull()).alias("unmeasured"),
         F.max("recorded_at").alias("last_recorded_at"),
     )
-    stored, days = _daily(spark, per_day, "meal_events")
+    stored, days = _daily(spark, per_day, "diner_id", "meal_events")
     table = VersionedTable(spark, table_root or output_path(spark, tables_dir, "diner_activity_table"))
     idle = fa.entity_activity(events.limit(0), diners).select(*ACTIVITY_COLUMNS)
     table.merge("initial-diners", lambda cur: idle if cur is None else cur)
