@@ -20,12 +20,12 @@ from kestrel.streaming.changelog import ChangeLog
 DEDUP_WATERMARK = "1 day"
 
 
-def _source(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def _source(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """A Parquet file stream; ``files_per_batch`` caps a micro-batch (None: all new files)."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _run(query_builder, checkpoint: str, sink) -> None:
@@ -39,7 +39,7 @@ def _run(query_builder, checkpoint: str, sink) -> None:
     query.awaitTermination()
 
 
-def follower_counts_stream(spark, landing, schema, table_root, checkpoint, files_per_batch=1) -> None:
+def follower_counts_stream(spark, landing, schema, table_root, checkpoint, files_per_batch: int | None = None) -> None:
     """Count counted follow lines per followed user as the log arrives."""
     lines = _source(spark, landing, schema, files_per_batch)
     edges = (
@@ -56,7 +56,7 @@ def follower_counts_table(spark, table_root) -> DataFrame | None:
     return ChangeLog(spark, table_root, ["user_id"]).current(["user_id", "followers"])
 
 
-def diner_activity_stream(spark, landing, schema, table_root, checkpoint, files_per_batch=1) -> None:
+def diner_activity_stream(spark, landing, schema, table_root, checkpoint, files_per_batch: int | None = None) -> None:
     """Event count, total wait and unmeasured events per diner as meals arrive."""
     events = (
         _source(spark, landing, schema, files_per_batch)
@@ -86,7 +86,7 @@ def diner_activity_table(spark, table_root, diners: DataFrame) -> DataFrame:
 PAGE_COLUMNS = ["url", "fetch_id", "fetched_at", "status", "html", "fetches", "is_live"]
 
 
-def pages_latest_stream(spark, landing, schema, table_root, checkpoint, files_per_batch=1) -> None:
+def pages_latest_stream(spark, landing, schema, table_root, checkpoint, files_per_batch: int | None = None) -> None:
     """Keep each url's latest fetch; an older fetch never replaces a newer one."""
     fetches = (
         _source(spark, landing, schema, files_per_batch)
@@ -112,7 +112,7 @@ def pages_table(spark, table_root) -> DataFrame | None:
 DOC_COLUMNS = ["doc_id", "title", "text", "dump_name"]
 
 
-def wiki_pages_stream(spark, landing, schema, table_root, checkpoint, files_per_batch=1) -> None:
+def wiki_pages_stream(spark, landing, schema, table_root, checkpoint, files_per_batch: int | None = None) -> None:
     """Keep one document per page id from its newest fragment as dumps arrive."""
     pages = wiki_xml.parse_pages(_source(spark, landing, schema, files_per_batch)).where(
         F.col("doc_id").isNotNull()
@@ -135,7 +135,7 @@ def documents_table(spark, table_root) -> DataFrame | None:
 
 
 def points_assign_stream(
-    spark, landing, schema, centres: list[list[float]], table_root, checkpoint, files_per_batch=1
+    spark, landing, schema, centres: list[list[float]], table_root, checkpoint, files_per_batch: int | None = None
 ) -> None:
     """Label arriving points against fixed centres; invalid points go to a quarantine.
 
