@@ -147,9 +147,10 @@ def two_hop_reach(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     ``direct`` counts the distinct followers of the target; ``two_hop`` counts
     distinct users, other than the target and its direct followers, who follow
-    a direct follower. ``targets`` holds a bounded list in column ``target``.
+    a direct follower. ``targets`` is a short list in column ``target``; Spark
+    broadcasts it when its size estimate is under the broadcast threshold.
     """
-    direct = edges.join(F.broadcast(targets), edges.dst == targets.target).select(
+    direct = edges.join(targets, edges.dst == targets.target).select(
         "target", F.col("src").alias("d")
     )
     reach = (

@@ -74,9 +74,11 @@ def top_terms(corpus_tf: DataFrame, k: int = 20) -> DataFrame:
 def stop_word_filter(tf: DataFrame, stop: DataFrame) -> DataFrame:
     """Drop postings whose term is in ``stop`` (column ``term``), case-sensitively.
 
-    The stop list is a bounded top-k, so it is broadcast.
+    A derived stop list is a top-k, so its size estimate is small and Spark
+    broadcasts it; a large list given by a caller is joined by shuffle
+    instead, because no broadcast is forced.
     """
-    return tf.join(F.broadcast(stop.select("term").distinct()), "term", "left_anti")
+    return tf.join(stop.select("term").distinct(), "term", "left_anti")
 
 
 def with_word(tf: DataFrame) -> DataFrame:
