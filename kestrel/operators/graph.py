@@ -147,27 +147,56 @@ def two_hop_reach(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     ``direct`` counts the distinct followers of the target; ``two_hop`` counts
     distinct users, other than the target and its direct followers, who follow
-    a direct follower. ``targets`` is a short list in column ``target``; Spark
-    broadcasts it when its size estimate is under the broadcast threshold.
+    a direct follower. ``targets`` holds at most 64 ids in column ``target``;
+    they are collected once, so each id gets a fixed bit.
+
+    Paths are never enumerated. Each target gets a bit; a user's mask holds
+    the bits of the targets it follows. OR-ing the masks of a user's followees
+    gives the targets it reaches in two steps, so every step is one join or
+    one partially aggregated grouping per edge, whatever the fan-out of a
+    heavily followed user.
     """
-    direct = edges.join(targets, edges.dst == targets.target).select(
-        "target", F.col("src").alias("d")
-    )
+    ids = sorted(r["target"] for r in targets.select("target").distinct().limit(65).collect())
+    if len(ids) > 64:
+        raise ValueError("two_hop_reach takes at most 64 targets")
+    # Bit i of a mask stands for the i-th target; bit 63 is the sign bit of a long.
+    rows = [(t, (1 << i) - (1 << 64) if i == 63 else 1 << i) for i, t in enumerate(ids)]
+    indexed = edges.sparkSession.createDataFrame(rows, "target long, bit long")
+    direct = edges.join(indexed, edges.dst == indexed.target).select(F.col("src").alias("node"), "target", "bit")
+    masks = direct.groupBy("node").agg(F.bit_or("bit").alias("follows"))
     reach = (
-        direct.join(edges, direct.d == edges.dst)
-        .select("target", F.col("src").alias("x"))
-        .where(F.col("x") != F.col("target"))
-        .distinct()
-        .join(direct.select("target", F.col("d").alias("x")), ["target", "x"], "left_anti")
+        edges.join(masks, edges.dst == masks.node)
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.bit_or("follows").alias("reached"))
+    )
+    own = indexed.select(F.col("target").alias("node"), F.col("bit").alias("self"))
+    beyond = (
+        reach.join(masks, "node", "left")
+        .join(own, "node", "left")
+        .select(
+            (
+                F.col("reached")
+                .bitwiseAND(F.bitwise_not(F.coalesce("follows", F.lit(0).cast("long"))))
+                .bitwiseAND(F.bitwise_not(F.coalesce("self", F.lit(0).cast("long"))))
+            ).alias("bits")
+        )
+        .where(F.col("bits") != 0)
     )
-    direct_n = direct.groupBy("target").agg(F.count(F.lit(1)).alias("direct"))
-    reach_n = reach.groupBy("target").agg(F.count(F.lit(1)).alias("two_hop"))
+    per_bit = beyond.select(
+        F.explode(
+            F.filter(
+                F.expr("transform(sequence(0, 63), i -> shiftleft(CAST(1 AS BIGINT), i))"),
+                lambda b: (F.col("bits").bitwiseAND(b)) != 0,
+            )
+        ).alias("bit")
+    ).groupBy("bit").agg(F.count(F.lit(1)).alias("two_hop"))
+    direct_n = direct.groupBy("bit").agg(F.count(F.lit(1)).alias("direct"))
     return (
-        targets.join(direct_n, "target", "left")
-        .join(reach_n, "target", "left")
+        indexed.join(direct_n, "bit", "left")
+        .join(per_bit, "bit", "left")
         .select(
             "target",
-            F.coalesce("direct", F.lit(0)).alias("direct"),
-            F.coalesce("two_hop", F.lit(0)).alias("two_hop"),
+            F.coalesce("direct", F.lit(0)).cast("long").alias("direct"),
+            F.coalesce("two_hop", F.lit(0)).cast("long").alias("two_hop"),
         )
     )

@@ -94,3 +94,21 @@ def test_two_hop_reach_small(spark):
     targets = spark.createDataFrame([(1,)], "target long")
     row = graph.two_hop_reach(edges, targets).first()
     assert (row.direct, row.two_hop) == (2, 2)
+
+
+def test_two_hop_reach_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    # made-up follow edges (src follows dst), self-follows included
+    edges = sorted({(rnd.randrange(40), rnd.randrange(40)) for _ in range(300)} | {(5, 5), (7, 7)})
+    targets = [0, 5, 7, 39, 99]
+    followers = {t: {a for a, b in edges if b == t} for t in targets}
+    want = {}
+    for t in targets:
+        reach = {a for a, b in edges if b in followers[t]} - followers[t] - {t}
+        want[t] = (len(followers[t]), len(reach))
+    df = spark.createDataFrame(edges, "src long, dst long")
+    tg = spark.createDataFrame([(t,) for t in targets], "target long")
+    got = {r.target: (r.direct, r.two_hop) for r in graph.two_hop_reach(df, tg).collect()}
+    assert got == want
