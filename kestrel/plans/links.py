@@ -21,17 +21,19 @@ def _pairs(pages: DataFrame) -> DataFrame:
 
 
 def pages_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current page of every url, upserted into the pages table.
+    """The current page of every url, upserted into the stored pages table.
 
-    The fetch log is folded in as one merge in which the newer fetch of a url
-    wins; the merge is recorded under the newest fetch time it covers.
+    The fetch log is reduced to its latest fetch per url and upserted by url,
+    the newer fetch winning. The batch is named by the newest fetch time and
+    the number of fetches it covers, so re-running on the same log is a no-op
+    and a grown log is merged.
     """
     fetches = read_table(spark, tables_dir, "crawl_pages")
     incoming = crawl.latest_pages(fetches)
-    newest = fetches.agg(F.max("fetched_at")).first()[0]
+    stats = fetches.agg(F.max("fetched_at").alias("newest"), F.count_distinct("fetch_id").alias("n")).first()
+    batch = f"through-{stats['newest']:%Y%m%dT%H%M%S%f}-{stats['n']}" if stats["newest"] else "empty"
     table = VersionedTable(spark, output_path(spark, tables_dir, "pages"))
-    table.merge(f"through-{newest:%Y%m%dT%H%M%S%f}" if newest else "empty",
-                lambda current: crawl.merge_latest(None, incoming) if current is None else current)
+    table.merge(batch, lambda current: crawl.merge_latest(current, incoming))
     return table.current().select(*crawl.PAGE_COLUMNS)
 
 

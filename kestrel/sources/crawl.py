@@ -39,17 +39,21 @@ def latest_pages(fetches: DataFrame) -> DataFrame:
 
 
 def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge page rows by url: the newer fetch wins and fetch counts add up.
+    """Upsert page rows by url: the newer fetch wins.
 
-    ``incoming`` holds rows in ``PAGE_COLUMNS`` form whose fetch ids are not yet
-    in ``current``.
+    ``incoming`` holds rows in ``PAGE_COLUMNS`` form reduced from a complete
+    fetch log, so its ``fetches`` already counts every fetch an earlier batch
+    saw; the merged count is the larger of the two. Applying the same batch
+    twice leaves the table unchanged.
     """
-    rows = incoming if current is None else current.select(*PAGE_COLUMNS).unionByName(incoming.select(*PAGE_COLUMNS))
+    if current is None:
+        return incoming.select(*PAGE_COLUMNS)
+    rows = current.select(*PAGE_COLUMNS).unionByName(incoming.select(*PAGE_COLUMNS))
     merged = rows.groupBy("url").agg(
         F.max_by(
             F.struct("fetch_id", "fetched_at", "status", "html", "is_live"),
             F.struct("fetched_at", "fetch_id"),
         ).alias("l"),
-        F.sum("fetches").alias("fetches"),
+        F.max("fetches").alias("fetches"),
     )
     return merged.select("url", "l.fetch_id", "l.fetched_at", "l.status", "l.html", "fetches", "l.is_live")

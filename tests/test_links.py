@@ -69,3 +69,27 @@ def test_overlapping_href_occurrences(spark):
     )
     got = [r.dst_url for r in lk.extract_links(crawl.latest_pages(fetches)).orderBy("link_no").collect()]
     assert got == ["http://a href=", "http://b"]
+
+
+def test_pages_table_upserts_by_url(spark, tmp_path):
+    from kestrel.plans import links as link_jobs
+
+    schema = "fetch_id long, url string, fetched_at timestamp, status int, html string, content_type string"
+    day = datetime.timedelta(days=1)
+    first = [(1, "http://x.test", T, 200, "<p>x1</p>", None), (2, "http://y.test", T, 200, "<p>y</p>", None)]
+    later = [(3, "http://x.test", T + day, 200, "<p>x2</p>", None), (4, "http://z.test", T + day, 404, None, None)]
+    log = str(tmp_path / "crawl_pages.parquet")
+
+    def current():
+        rows = link_jobs.pages_latest(spark, str(tmp_path)).collect()
+        return {r.url: (r.fetch_id, r.fetches, r.is_live) for r in rows}
+
+    spark.createDataFrame(first, schema).write.parquet(log)
+    assert current() == {"http://x.test": (1, 1, True), "http://y.test": (2, 1, True)}
+    spark.createDataFrame(later, schema).write.mode("append").parquet(log)
+    grown = current()
+    assert grown == {"http://x.test": (3, 2, True), "http://y.test": (2, 1, True), "http://z.test": (4, 1, False)}
+    assert current() == grown
+    # an older log applied afterwards cannot roll a page back
+    spark.createDataFrame(first, schema).write.mode("overwrite").parquet(log)
+    assert current() == grown
