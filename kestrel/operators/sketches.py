@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from kestrel.session import materialize
+
 
 def frequent_items(df: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
     """Misra-Gries estimates ``(key, est)`` with at most ``k`` rows, and the row total.
@@ -58,7 +60,7 @@ def frequent_items(df: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
         yield pd.concat([out, totals], ignore_index=True)
 
     partial = df.select(key).mapInPandas(summarize, out_schema)
-    merged = partial.groupBy(key, "is_total").agg(F.sum("est").alias("est")).persist()
+    merged = materialize(partial.groupBy(key, "is_total").agg(F.sum("est").alias("est")))
     total = merged.where("is_total = 1").agg(F.sum("est")).first()[0] or 0
     counters = merged.where("is_total = 0").select(key, "est")
     top = counters.orderBy(F.desc("est")).limit(k + 1).collect()
