@@ -7,10 +7,10 @@ scalars to the driver and cut lineage with reliable checkpoints.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kestrel.session import materialize
+from kestrel.session import fresh_path, materialize
 
 
 def mutual_pairs(edges: DataFrame) -> DataFrame:
@@ -45,8 +45,11 @@ def pagerank(
     ``node`` and defaults to every id in an edge. A node passes ``damping`` times
     its rank evenly over its out-edges, the rank of nodes without out-edges is
     spread over all nodes, and every node gets ``(1 - damping) / N``. Iterates
-    until the L1 change is below ``tol``. Each step's ranks are checkpointed, so
-    the plan stays one step deep and a lost executor recomputes one step.
+    until the L1 change is below ``tol``. Each step's ranks are written as a
+    Parquet table in the checkpoint folder and read back, so the plan stays
+    one step deep and a lost executor recomputes one step; the step's L1
+    change and dangling mass are observed while it is written, so each step
+    is one job.
     """
     if nodes is None:
         nodes = edges.select(F.col("src").alias("node")).union(
@@ -66,7 +69,9 @@ def pagerank(
         .select("node", F.col("d").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
     )
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    spark = edges.sparkSession
+    steps_root = fresh_path(spark, "pagerank")
+    for step in range(max_iter):
         contrib = (
             ranks.join(weighted, ranks.node == weighted.src)
             .groupBy("dst")
@@ -77,14 +82,16 @@ def pagerank(
         updated = ranks.join(contrib, ranks.node == contrib.dst, "left").select(
             "node", "dangling", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
         )
-        updated = materialize(updated)
-        stats = updated.agg(
+        stats = Observation(f"pagerank-step-{step}")
+        path = f"{steps_root}/step={step:05d}"
+        updated.observe(
+            stats,
             F.sum("delta").alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling"),
-        ).first()
-        ranks = updated.drop("delta")
-        dangling_mass = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+        ).write.parquet(path)
+        ranks = spark.read.parquet(path).drop("delta")
+        dangling_mass = stats.get["dangling"] or 0.0
+        if stats.get["delta"] < tol:
             break
     weighted.unpersist()
     return ranks.select("node", "rank")
