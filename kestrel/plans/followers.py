@@ -44,17 +44,18 @@ def _graph_edges(spark: SparkSession, tables_dir: str, drop_self: bool) -> DataF
 
 
 def follow_edges_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the log into an edges table and a quarantine of bad lines; rerun replaces."""
-    lines = follow_log.distinct_lines(_lines(spark, tables_dir))
-    parsed = follow_log.parse_lines(lines).persist()
+    """Parse the log into an edges table and a quarantine of bad lines; rerun replaces.
+
+    Each output scans only the columns it needs and de-duplicates after
+    parsing, so the edges shuffle carries fixed-width columns and only the
+    few bad lines carry their raw text.
+    """
+    lines = _lines(spark, tables_dir)
     edges_path = output_path(spark, tables_dir, "follow_edges")
-    parsed.where(F.col("reason").isNull()).select(*follow_log.EDGE_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(edges_path)
-    parsed.where(F.col("reason").isNotNull()).select(
-        "line_no", "line", "source_file", "reason"
-    ).write.mode("overwrite").parquet(output_path(spark, tables_dir, "follow_edges_quarantine"))
-    parsed.unpersist()
+    follow_log.follow_edges(lines).write.mode("overwrite").parquet(edges_path)
+    follow_log.bad_lines(lines).write.mode("overwrite").parquet(
+        output_path(spark, tables_dir, "follow_edges_quarantine")
+    )
     return spark.read.parquet(edges_path)
 
 

@@ -112,3 +112,16 @@ def test_two_hop_reach_matches_brute_force(spark):
     tg = spark.createDataFrame([(t,) for t in targets], "target long")
     got = {r.target: (r.direct, r.two_hop) for r in graph.two_hop_reach(df, tg).collect()}
     assert got == want
+
+
+def test_ingest_splits_every_distinct_line_once(spark, odd):
+    from kestrel.plans import followers as jobs
+    from kestrel.session import output_path
+
+    edges = jobs.follow_edges_ingest(spark, odd)
+    quarantine = spark.read.parquet(output_path(spark, odd, "follow_edges_quarantine"))
+    lines = spark.read.parquet(f"{odd}/follow_lines.parquet")
+    distinct = lines.select("line_no").distinct().count()
+    assert edges.count() + quarantine.count() == distinct
+    assert edges.select("line_no").distinct().count() == edges.count()
+    assert quarantine.where("reason IS NULL").count() == 0
