@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kestrel.session import fresh_path, materialize
+from kestrel.session import fresh_path, materialize, remove_own_path
 
 
 def mutual_pairs(edges: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ def pagerank(
     spread over all nodes, and every node gets ``(1 - damping) / N``. Iterates
     until the L1 change is below ``tol``. Each step's ranks are written as a
     Parquet table in the checkpoint folder and read back, so the plan stays
-    one step deep and a lost executor recomputes one step; the step's L1
+    one step deep and a lost executor recomputes one step; the table of the
+    step before, which nothing reads any more, is then deleted. The step's L1
     change and dangling mass are observed while it is written, so each step
     is one job.
     """
@@ -90,6 +91,8 @@ def pagerank(
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling"),
         ).write.parquet(path)
         ranks = spark.read.parquet(path).drop("delta")
+        if step > 0:
+            remove_own_path(spark, f"{steps_root}/step={step - 1:05d}")
         dangling_mass = stats.get["dangling"] or 0.0
         if stats.get["delta"] < tol:
             break

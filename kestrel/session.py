@@ -67,6 +67,16 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created under the checkpoint folder, and nothing else."""
+    root = checkpoint_root(spark)
+    if not path.startswith(root + "/"):
+        raise ValueError(f"{path} is not under the checkpoint folder {root}")
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Load one Parquet table ``name`` from ``tables_dir``."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
