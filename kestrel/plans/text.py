@@ -39,7 +39,16 @@ class Corpus:
         return tx.top_terms(tx.corpus_term_frequency(self.tf), k)
 
     def postings(self, k: int = 20) -> DataFrame:
-        return tx.stop_word_filter(self.tf, self.stop_terms(k))
+        """Postings without the stop terms.
+
+        The stop list has at most ``k`` rows, so it is computed once and
+        kept as a small local table; the postings feed several branches of
+        the index plan, which would otherwise each repeat the corpus-wide
+        aggregation behind it.
+        """
+        stop = self.stop_terms(k)
+        local = self.tf.sparkSession.createDataFrame(stop.collect(), stop.schema)
+        return tx.stop_word_filter(self.tf, local)
 
 
 def load_corpus(spark: SparkSession, tables_dir: str) -> Corpus:
