@@ -1,5 +1,7 @@
 """Round trips through the text sinks and the edge-list reader."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
@@ -52,3 +54,17 @@ def test_edge_list_scan(spark, tmp_path):
     with pytest.raises((Py4JJavaError, PySparkException)):
         follow_log.edge_list_scan(spark, str(path)).collect()
     assert follow_log.edge_list_scan(spark, str(path), strict=False).count() == 1
+
+
+def test_remove_own_path_stays_inside_the_checkpoint_folder(spark, tmp_path):
+    from kestrel.session import fresh_path, remove_own_path
+
+    own = fresh_path(spark, "removal-check")
+    spark.range(3).write.parquet(own)
+    remove_own_path(spark, own)
+    assert not os.path.exists(own.replace("file:", ""))
+    outside = tmp_path / "keep"
+    outside.mkdir()
+    with pytest.raises(ValueError):
+        remove_own_path(spark, str(outside))
+    assert outside.exists()
