@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import os
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,10 +36,13 @@ def free_shuffles(spark) -> None:
     """Let Spark delete the shuffle files of finished stages now.
 
     Its cleaner waits for the driver's garbage collection, which a quiet
-    driver may not run before the next stage fills the executors' disks.
+    driver may not run before the next stage fills the executors' disks. The first
+    collection drops what Python still held in the JVM, the second the shuffles behind it.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.2)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -7,11 +7,12 @@ hashes, and the windows found more than once merge into maximal intervals that g
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import free_shuffles, split_words, staged, text_blocks
@@ -135,27 +136,24 @@ def keyed_windows(length: int, screen: bool):
     return keyed
 
 
-def repeating(rows: DataFrame) -> DataFrame:
-    """``(doc_id, spans)``: the runs of windows whose key is counted more than once."""
+def repeating(rows: DataFrame, what: Column) -> DataFrame:
+    """``(doc_id, spans)``: ``what`` of each document's rows whose key is counted more than once."""
     total = F.sum("n").over(Window.partitionBy("h"))
-    return (
-        rows.select("doc_id", "h", "first", "last", "n").withColumn("n", total).where("n > 1")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    )
+    return rows.withColumn("n", total).where("n > 1").groupBy("doc_id").agg(F.collect_list(what).alias("spans"))
 
 
 def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
-    """``(doc_id, spans)`` of the documents with windows of ``length`` words that also start elsewhere.
+    """``(doc_id, starts)``: where windows of ``length`` words start that also start elsewhere.
 
     A window counts as repeated wherever its other copy stands, the same document included.
-    A span holds the numbers of the first repeated window and of the one after the last.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    likely = staged(repeating(texts.mapInArrow(keyed_windows(length, True), ROWS)), "passage-anchors")
+    likely = staged(repeating(texts.mapInArrow(keyed_windows(length, True), ROWS), F.struct("first", "last")), "passage-anchors")
     free_shuffles(spark)
     narrowed = texts.join(likely.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")
-    found = staged(repeating(narrowed.mapInArrow(keyed_windows(length, False), ROWS)), "passages")
+    found = repeating(narrowed.mapInArrow(keyed_windows(length, False), ROWS), F.col("first"))
+    found = staged(found.withColumnRenamed("spans", "starts"), "passages")
     free_shuffles(spark)
     return found
 
@@ -167,21 +165,22 @@ def drop_repeated(docs: DataFrame, length: int = 35) -> DataFrame:
     single spaces. Null, empty and short texts lose nothing. ``doc_id`` names a document:
     rows that share one, or have none, should hold the same text, and share what is removed.
     """
-    spans = repeated_windows(docs, length).withColumnRenamed("doc_id", "id")
+    starts = repeated_windows(docs, length).withColumnRenamed("doc_id", "id")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    joined = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("id")), "left").drop("id")
+    joined = texts.join(starts, F.col("doc_id").eqNullSafe(F.col("id")), "left").drop("id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             out = []
-            for text, spans in zip(block.column("text").to_pylist(), block.column("spans").to_pylist()):
-                words = (text or "").encode().split()
-                edge = np.zeros(len(words) + length + 1, np.int32)
-                for span in spans or []:
-                    edge[min(span["first"], len(words))] += 1
-                    edge[min(span["last"] + length - 1, len(words))] -= 1
-                gone = np.cumsum(edge)[: len(words)] > 0
-                kept = [w for w, g in zip(words, gone.tolist()) if not g] if spans else words
+            for k, text in enumerate(block.column("text").to_pylist()):
+                words, at = (text or "").encode().split(), block.column("starts")[k].values
+                kept = words
+                if at is not None and len(words) >= length:
+                    edge = np.zeros(len(words) + 1, np.int32)
+                    places = np.minimum(at.to_numpy(), len(words) - length)
+                    np.add.at(edge, places, 1)
+                    np.add.at(edge, places + length, -1)
+                    kept = list(compress(words, (np.cumsum(edge) == 0).tolist()))
                 out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             n, removed, kept = zip(*out)
             yield pa.RecordBatch.from_arrays(
