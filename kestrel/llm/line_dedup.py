@@ -25,30 +25,20 @@ def word_codes(line: Column) -> Column:
     return F.array_remove(F.array_distinct(F.transform(F.split(line, SPACE), lambda w: F.hash(w))), F.hash(F.lit("")))
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, codes)`` of the lines with a word."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", word_codes(F.col("line")).alias("codes")).where(F.size("codes") > 0)
-
-
-def rarity(lines: DataFrame) -> Column:
-    """Array with the class of each word bucket: the number of binary digits of its count."""
-    counts = lines.select(F.explode("codes").alias("c")).groupBy(F.col("c").bitwiseAND(BUCKETS - 1).alias("bucket")).count()
+def rarity(docs: DataFrame) -> Column:
+    """Array with the class of each word bucket, the binary digits of its count, shifted past the codes."""
+    words = docs.select(F.explode(F.split("text", SPACE)).alias("word"))
+    counts = words.groupBy(F.hash("word").bitwiseAND(BUCKETS - 1).alias("bucket")).count()
     classes = [0] * BUCKETS
     for bucket, count in counts.collect():
-        classes[bucket] = count.bit_length()
-    return F.from_json(F.lit(json.dumps(classes)), "array<int>")
+        classes[bucket] = count.bit_length() << 33
+    return F.from_json(F.lit(json.dumps(classes)), "array<bigint>")
 
 
 def by_rarity(codes: Column, classes: Column) -> Column:
     """The codes in order of rarity, ties in the order of the codes."""
-    low = (1 << 32) - 1
-    keys = F.transform(
-        codes,
-        lambda c: F.shiftleft(F.get(classes, c.bitwiseAND(BUCKETS - 1)).cast("long"), 32)
-        + c.cast("long").bitwiseAND(F.lit(low)),
-    )
-    return F.transform(F.sort_array(keys), lambda k: (k.bitwiseAND(F.lit(low)) - F.lit(1 << 31)).cast("int"))
+    keys = F.sort_array(F.transform(codes, lambda c: F.get(classes, c.bitwiseAND(BUCKETS - 1)) + c))
+    return F.transform(keys, lambda k: F.shiftright(F.shiftleft(k, 32), 32).cast("int"))
 
 
 def least_shared(size: Column, percent: int) -> Column:
@@ -62,8 +52,9 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     Bit ``b`` of the sketch is the parity of the codes that fall on it, so two sets differ in at least
     as many words as their sketches do in bits.
     """
-    lines = lines_of(docs)
-    ordered = lines.select("doc_id", "line_no", by_rarity(F.col("codes"), rarity(lines)).alias("codes"))
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    codes = by_rarity(word_codes(F.col("line")), rarity(docs))
+    ordered = lines.select("doc_id", "line_no", codes.alias("codes")).where(F.size("codes") > 0)
     same = Window.partitionBy("words").orderBy("doc_id", "line_no")
     first = ordered.withColumn("words", F.xxhash64("codes")).withColumn("place", F.row_number().over(same)).where("place = 1")
     parity = F.aggregate(
@@ -98,13 +89,13 @@ def later_of(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 
 
 def near_leaders(lines: DataFrame, percent: int) -> DataFrame:
-    """Lines similar to the first line with the same three least, or greatest, codes.
+    """Lines similar to the first line with the same least and greatest codes, or the same six most frequent words.
 
     This settles nearly all copies of a much-changed line in one comparison each, so that the join
     that follows doesn't meet every copy with every other.
     """
-    codes = F.sort_array("codes")
-    keys = F.array(*[F.xxhash64(F.lit(k), F.slice(codes, start, F.least(F.lit(3), F.size(codes)))) for k, start in enumerate((F.lit(1), -F.least(F.lit(3), F.size(codes))))])
+    frequent = F.slice("codes", F.greatest(F.size("codes") - 5, F.lit(1)), F.lit(6))
+    keys = F.array(F.xxhash64(F.array_min("codes"), F.array_max("codes")), F.xxhash64(frequent))
     keyed = lines.select("id", "doc_id", "line_no", "n", "sketch", F.explode(keys).alias("key"))
     first = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "id", "n", "sketch")).alias("first"))
     first = first.select("key", F.col("first.id").alias("id"), F.col("first.n").alias("n"), F.col("first.sketch").alias("sketch"))
