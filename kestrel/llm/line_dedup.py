@@ -37,7 +37,7 @@ def rarity(docs: DataFrame) -> Column:
 
 def by_rarity(codes: Column, classes: Column) -> Column:
     """The codes in order of rarity, ties in the order of the codes."""
-    keys = F.sort_array(F.transform(codes, lambda c: F.get(classes, c.bitwiseAND(BUCKETS - 1)) + c))
+    keys = F.sort_array(F.transform(codes, lambda c: F.coalesce(F.get(classes, c.bitwiseAND(BUCKETS - 1)), F.lit(0).cast("long")) + c))
     return F.transform(keys, lambda k: F.shiftright(F.shiftleft(k, 32), 32).cast("int"))
 
 
@@ -54,9 +54,11 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     codes = by_rarity(word_codes(F.col("line")), rarity(docs))
-    ordered = lines.select("doc_id", "line_no", codes.alias("codes")).where(F.size("codes") > 0)
+    ordered = lines.select("doc_id", "line_no", codes.alias("codes"))
     same = Window.partitionBy("words").orderBy("doc_id", "line_no")
-    first = ordered.withColumn("words", F.xxhash64("codes")).withColumn("place", F.row_number().over(same)).where("place = 1")
+    first = ordered.withColumn("words", F.xxhash64("codes")).withColumn("place", F.row_number().over(same))
+    # Lines without words are dropped last: an earlier filter would compute the codes twice.
+    first = first.where((F.col("place") == 1) & (F.size("codes") > 0))
     parity = F.aggregate(
         "codes", F.lit(0).cast("long"),
         lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(63))),
@@ -107,15 +109,17 @@ def near_others(lines: DataFrame, settled: DataFrame, percent: int) -> DataFrame
     """Lines similar to any earlier line, but for pairs of ``settled`` ones."""
     n = F.col("n")
     prefix = F.slice("codes", 1, (n - F.ceil(F.lit(percent) * n / 100) + 1).cast("int"))
-    marked = lines.join(settled.withColumn("done", F.lit(True)), "id", "left")
-    words = marked.select("id", "n", "sketch", F.col("done").isNull().alias("open"), F.posexplode(prefix).alias("place", "code"))
+    marked = lines.select("id", "n", "sketch", prefix.alias("prefix")).join(settled.withColumn("done", F.lit(True)), "id", "left")
+    words = marked.select("id", "n", "sketch", F.col("done").isNull().alias("open"), F.posexplode("prefix").alias("place", "code"))
     a, b = words.alias("a"), words.alias("b")
     left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     pairs = a.join(b, F.col("a.code") == F.col("b.code")).where(
         (F.col("a.id") < F.col("b.id")) & (F.col("a.open") | F.col("b.open")) & may_match("a", "b", percent)
         & (left >= least_shared(F.col("a.n") + F.col("b.n"), percent))
     )
-    return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct(), lines, percent)
+    pairs = staged(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct(), "line-pairs")
+    free_shuffles(lines.sparkSession)
+    return later_of(pairs, lines, percent)
 
 
 def unmatched_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
