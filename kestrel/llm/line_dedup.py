@@ -79,15 +79,23 @@ def may_match(a: str, b: str, percent: int) -> Column:
 
 
 def later_of(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """``(id)`` of the later line of each pair ``(x, y)`` that is as similar as asked."""
+    """``(id)`` of the later line of each pair ``(x, y)`` that is as similar as asked.
+
+    The codes of the few lines in a pair are set apart first, so that the others move once at most.
+    """
+    pairs = staged(pairs.distinct(), "line-pairs")
+    free_shuffles(lines.sparkSession)
+    ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
+    met = staged(lines.select("id", "doc_id", "line_no", "codes").join(ids, "id", "left_semi"), "paired-lines")
+    free_shuffles(lines.sparkSession)
     x, y = (
-        lines.select(F.col("id").alias(k), F.struct("doc_id", "line_no").alias(f"at_{k}"), F.col("codes").alias(f"codes_{k}"))
+        met.select(F.col("id").alias(k), F.struct("doc_id", "line_no").alias(f"at_{k}"), F.col("codes").alias(f"codes_{k}"))
         for k in "xy"
     )
-    both = pairs.join(x, "x").join(y, "y")
     shared = F.size(F.array_intersect("codes_x", "codes_y"))
     similar = shared >= least_shared(F.size("codes_x") + F.size("codes_y"), percent)
-    return both.where(similar).select(F.when(F.col("at_x") > F.col("at_y"), F.col("x")).otherwise(F.col("y")).alias("id")).distinct()
+    later = F.when(F.col("at_x") > F.col("at_y"), F.col("x")).otherwise(F.col("y"))
+    return pairs.join(x, "x").join(y, "y").where(similar).select(later.alias("id")).distinct()
 
 
 def near_leaders(lines: DataFrame, percent: int) -> DataFrame:
@@ -102,7 +110,7 @@ def near_leaders(lines: DataFrame, percent: int) -> DataFrame:
     first = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "id", "n", "sketch")).alias("first"))
     first = first.select("key", F.col("first.id").alias("id"), F.col("first.n").alias("n"), F.col("first.sketch").alias("sketch"))
     pairs = keyed.alias("a").join(first.alias("b"), "key").where((F.col("a.id") != F.col("b.id")) & may_match("a", "b", percent))
-    return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct(), lines, percent)
+    return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")), lines, percent)
 
 
 def near_others(lines: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
@@ -117,9 +125,7 @@ def near_others(lines: DataFrame, settled: DataFrame, percent: int) -> DataFrame
         (F.col("a.id") < F.col("b.id")) & (F.col("a.open") | F.col("b.open")) & may_match("a", "b", percent)
         & (left >= least_shared(F.col("a.n") + F.col("b.n"), percent))
     )
-    pairs = staged(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct(), "line-pairs")
-    free_shuffles(lines.sparkSession)
-    return later_of(pairs, lines, percent)
+    return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")), lines, percent)
 
 
 def unmatched_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
