@@ -99,14 +99,14 @@ def later_of(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 
 
 def near_leaders(lines: DataFrame, percent: int) -> DataFrame:
-    """Lines similar to the first line with the same least and greatest codes, or the same six most frequent words.
+    """Lines similar to the first line with the same four least, or greatest, codes.
 
     This settles nearly all copies of a much-changed line in one comparison each, so that the join
     that follows doesn't meet every copy with every other.
     """
-    frequent = F.slice("codes", F.greatest(F.size("codes") - 5, F.lit(1)), F.lit(6))
-    keys = F.array(F.xxhash64(F.array_min("codes"), F.array_max("codes")), F.xxhash64(frequent))
-    keyed = lines.select("id", "doc_id", "line_no", "n", "sketch", F.explode(keys).alias("key"))
+    ends = lines.select("id", "doc_id", "line_no", "n", "sketch", F.sort_array("codes").alias("codes"))
+    keys = F.array(F.xxhash64(F.slice("codes", 1, 4)), F.xxhash64(F.slice("codes", F.greatest(F.col("n") - 3, F.lit(1)), F.lit(4))))
+    keyed = ends.select("id", "doc_id", "line_no", "n", "sketch", keys.alias("keys")).withColumn("key", F.explode("keys")).drop("keys")
     first = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "id", "n", "sketch")).alias("first"))
     first = first.select("key", F.col("first.id").alias("id"), F.col("first.n").alias("n"), F.col("first.sketch").alias("sketch"))
     pairs = keyed.alias("a").join(first.alias("b"), "key").where((F.col("a.id") != F.col("b.id")) & may_match("a", "b", percent))
@@ -118,7 +118,10 @@ def near_others(lines: DataFrame, settled: DataFrame, percent: int) -> DataFrame
     n = F.col("n")
     prefix = F.slice("codes", 1, (n - F.ceil(F.lit(percent) * n / 100) + 1).cast("int"))
     marked = lines.select("id", "n", "sketch", prefix.alias("prefix")).join(settled.withColumn("done", F.lit(True)), "id", "left")
-    words = marked.select("id", "n", "sketch", F.col("done").isNull().alias("open"), F.posexplode("prefix").alias("place", "code"))
+    # Written, so that both sides of the join below share one shuffle.
+    marked = staged(marked.select("id", "n", "sketch", F.col("done").isNull().alias("open"), "prefix"), "line-prefixes")
+    free_shuffles(lines.sparkSession)
+    words = marked.select("id", "n", "sketch", "open", F.posexplode("prefix").alias("place", "code"))
     a, b = words.alias("a"), words.alias("b")
     left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     pairs = a.join(b, F.col("a.code") == F.col("b.code")).where(
