@@ -8,6 +8,8 @@ containment of each item found is then verified on its shingles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,25 +20,33 @@ from kestrel.session import read_table
 GAPS = "[^\\p{L}\\p{N}]+"
 
 
-def shingle_hashes(text: Column, size: int) -> Column:
-    """Hashes of the runs of ``size`` lower-case words of a text, repeats included; null if there are none."""
-    words = F.filter(F.split(F.lower(text), GAPS), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(
-        F.size(hashes) >= size,
-        F.transform(F.sequence(F.lit(1), F.size(hashes) - size + 1), lambda i: F.xxhash64(F.slice(hashes, i, size))),
+def runs_of(values: Column, size: int, join: Callable[[Column], Column]) -> Column:
+    """``join`` of each run of ``size`` neighbours in an array; null if there are none.
+
+    The outer one-element array names the values, so that they are computed once for all runs.
+    """
+    runs = F.transform(
+        F.array(values),
+        lambda v: F.when(
+            F.size(v) >= size,
+            F.transform(F.sequence(F.lit(1), F.greatest(F.size(v) - size + 1, F.lit(1))), lambda i: join(F.slice(v, i, size))),
+        ),
     )
+    return F.get(runs, 0)
+
+
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), GAPS), "")
+
+
+def shingle_hashes(text: Column, size: int) -> Column:
+    """Hashes of the runs of ``size`` lower-case words of a text, repeats included."""
+    return runs_of(F.transform(words_of(text), lambda w: F.xxhash64(w)), size, F.xxhash64)
 
 
 def shingles(text: Column, size: int) -> Column:
     """The distinct runs of ``size`` lower-case words of a text, as strings."""
-    words = F.filter(F.split(F.lower(text), GAPS), lambda w: w != "")
-    return F.array_distinct(
-        F.when(
-            F.size(words) >= size,
-            F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.array_join(F.slice(words, i, size), " ")),
-        )
-    )
+    return F.array_distinct(runs_of(words_of(text), size, lambda run: F.array_join(run, " ")))
 
 
 def sketches(items: DataFrame, size: int, containment: float) -> DataFrame:
