@@ -12,7 +12,7 @@ def parse_int64(text: Column) -> Column:
     A plain cast would trim white space and accept a sign, so the digits are
     checked first; ``try_cast`` turns overflow into null.
     """
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike("\\A[0-9]+\\z"), text.try_cast("bigint"))
 
 
 def before_first(text: Column, sep: str) -> Column:

@@ -6,6 +6,8 @@ scalars to the driver and cut lineage with reliable checkpoints.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -96,6 +98,8 @@ def pagerank(
         dangling_mass = stats.get["dangling"] or 0.0
         if stats.get["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {tol} or more after {max_iter} steps")
     weighted.unpersist()
     return ranks.select("node", "rank")
 
@@ -157,8 +161,9 @@ def two_hop_reach(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     ``direct`` counts the distinct followers of the target; ``two_hop`` counts
     distinct users, other than the target and its direct followers, who follow
-    a direct follower. ``targets`` holds at most 64 ids in column ``target``;
-    they are collected once, so each id gets a fixed bit.
+    a direct follower. ``targets`` holds a short list of ids in column ``target``;
+    they are collected once, so each id gets a fixed bit. More than 64 ids take
+    one mask, and one pass over the edges, for each 64.
 
     Paths are never enumerated. Each target gets a bit; a user's mask holds
     the bits of the targets it follows. OR-ing the masks of a user's followees
@@ -166,9 +171,11 @@ def two_hop_reach(edges: DataFrame, targets: DataFrame) -> DataFrame:
     one partially aggregated grouping per edge, whatever the fan-out of a
     heavily followed user.
     """
-    ids = sorted(r["target"] for r in targets.select("target").distinct().limit(65).collect())
+    ids = sorted(r["target"] for r in targets.select("target").distinct().collect())
     if len(ids) > 64:
-        raise ValueError("two_hop_reach takes at most 64 targets")
+        schema = targets.select("target").schema
+        parts = [edges.sparkSession.createDataFrame([(t,) for t in ids[k : k + 64]], schema) for k in range(0, len(ids), 64)]
+        return reduce(DataFrame.union, [two_hop_reach(edges, part) for part in parts])
     # Bit i of a mask stands for the i-th target; bit 63 is the sign bit of a long.
     rows = [(t, (1 << i) - (1 << 64) if i == 63 else 1 << i) for i, t in enumerate(ids)]
     indexed = edges.sparkSession.createDataFrame(rows, "target long, bit long")

@@ -125,6 +125,16 @@ def top_postings(scored: DataFrame, n: int = 20, order_cols: list[str] | None =
     )
 
 
+def top_scored(tf: DataFrame, n_docs: int, n: int = 20) -> DataFrame:
+    """The ``n`` postings with the highest tf per word, scored as ``tf * idf``.
+
+    The score has no part in the ranking, so each word is cut to ``n`` postings before
+    df, which counts all of them, is joined.
+    """
+    top = top_postings(with_word(tf), n)
+    return top.join(document_frequency(tf, n_docs), "word").withColumn("score", F.col("tf") * F.col("idf"))
+
+
 def inverted_index(top: DataFrame) -> DataFrame:
     """``(word, df, postings)``: the kept postings of each word in rank order."""
     grouped = top.groupBy("word").agg(

@@ -78,16 +78,16 @@ def link_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawl_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store each seed's selected pages as numbered files, one partition per seed.
 
-    Rewriting replaces only the partitions of the seeds in this run.
+    Each run replaces the whole archive, so seeds that are gone or dead leave no pages.
     """
     pages = _pages(spark, tables_dir)
     seeds = read_table(spark, tables_dir, "crawl_seeds")
     archive = lk.page_archive(lk.link_reach(_pairs(pages), pages, seeds), pages)
     path = output_path(spark, tables_dir, "crawl_archive")
-    archive.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    archive.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "seed_id"
     ).parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(archive.schema).parquet(path)
     return stored.select(
         F.col("seed_id").cast("long").alias("seed_id"), "seq", "file_name", "url", "depth", "html"
     )

@@ -74,7 +74,7 @@ def wiki_pages_load(spark: SparkSession, tables_dir: str) -> DataFrame:
             "dump_name", "dumped_at", "fragment_id",
         )
     )
-    dumps = pages.groupBy("dump_name").agg(F.max("dumped_at").alias("at")).orderBy("at", "dump_name").collect()
+    dumps = pages.groupBy("dump_name").agg(F.max("dumped_at").alias("at"), F.count(F.lit(1)).alias("n")).orderBy("at", "dump_name").collect()
     table = VersionedTable(spark, output_path(spark, tables_dir, "wiki_documents"))
     for dump in dumps:
         batch = pages.where(F.col("dump_name") == dump["dump_name"])
@@ -89,7 +89,8 @@ def wiki_pages_load(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
             return chosen.select("doc_id", "d.*")
 
-        table.merge(dump["dump_name"], build)
+        # A dump that has grown since is merged again; the newest fragment wins either way.
+        table.merge(f"{dump['dump_name']}-{dump['n']}", build)
     return table.current().select(*wiki_xml.DOC_COLUMNS)
 
 
@@ -157,14 +158,14 @@ def tfidf_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_postings_per_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 highest-tf postings of every word."""
     c = load_corpus(spark, tables_dir)
-    top = tx.top_postings(tx.tfidf(c.postings(), c.n_docs), 20)
+    top = tx.top_scored(c.postings(), c.n_docs, 20)
     return top.select("word", "rank", "doc_id", "term", "tf", "score")
 
 
 def inverted_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole index: persisted as a table and written as one text line per word."""
     c = load_corpus(spark, tables_dir)
-    index = tx.inverted_index(tx.top_postings(tx.tfidf(c.postings(), c.n_docs), 20))
+    index = tx.inverted_index(tx.top_scored(c.postings(), c.n_docs, 20))
     path = output_path(spark, tables_dir, "inverted_index")
     index.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
@@ -177,9 +178,8 @@ def inverted_index_case_merged(spark: SparkSession, tables_dir: str) -> DataFram
     c = load_corpus(spark, tables_dir)
     merged = tx.merge_case(c.postings())
     dfs = tx.document_frequency(merged, c.n_docs, merged=True)
-    scored = merged.join(dfs, "word").withColumn("score", F.col("tf") * F.col("idf"))
-    top = tx.top_postings(scored, 20, order_cols=[])
-    index = tx.inverted_index(top)
+    top = tx.top_postings(merged, 20, order_cols=[]).join(dfs, "word")
+    index = tx.inverted_index(top.withColumn("score", F.col("tf") * F.col("idf")))
     path = output_path(spark, tables_dir, "inverted_index_case_merged")
     index.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -2,13 +2,16 @@
 
 Each UTC day of the arrival column is one batch, applied in day order and
 committed to a ``VersionedTable``; a day already committed is skipped, so
-re-applying it leaves the table unchanged. The log is deduplicated and
+re-applying it leaves the table unchanged. If rows were added to a committed day,
+the table is rebuilt from all days. The log is deduplicated and
 aggregated per (day, key) once, written partitioned by day, and each merge
 reads only its day's partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +37,19 @@ def _daily(spark: SparkSession, per_day: DataFrame, key: str, name: str) -> tupl
     return stored, days
 
 
+def _recount(table: VersionedTable, stored: DataFrame, count: str, build: Callable[[DataFrame], DataFrame]) -> None:
+    """Rebuild the table from all days if a day has grown since it was applied."""
+    total = stored.agg(F.sum(count)).first()[0] or 0
+    if (table.current().agg(F.sum(count)).first()[0] or 0) != total:
+        table.merge(f"recount-{total}", lambda _: build(stored))
+
+
 def merge_follower_counts(current: DataFrame | None, day: DataFrame) -> DataFrame:
     """Add a day's ``(user_id, followers, last_arrived_at)`` into the stored counts."""
     if current is None:
         return day.select("user_id", "followers", "last_arrived_at")
-    both = current.unionByName(day.select("user_id", "followers", "last_arrived_at"))
+    columns = ["user_id", "followers", "last_arrived_at"]
+    both = current.select(*columns).unionByName(day.select(*columns))
     return both.groupBy("user_id").agg(
         F.sum("followers").alias("followers"), F.max("last_arrived_at").alias("last_arrived_at")
     )
@@ -55,10 +66,10 @@ def follower_counts_upsert(spark: SparkSession, tables_dir: str, table_root: str
     for day in days:
         rows = stored.where(F.col("day") == F.lit(day))
         table.merge(f"{day:%Y-%m-%d}", lambda cur, rows=rows: merge_follower_counts(cur, rows))
-    current = table.current()
-    if current is None:
+    if table.current() is None:
         return spark.createDataFrame([], "user_id long, followers long, last_arrived_at timestamp")
-    return current
+    _recount(table, stored, "followers", lambda rows: merge_follower_counts(rows.limit(0), rows))
+    return table.current()
 
 
 ACTIVITY_COLUMNS = ["diner_id", "event_count", "total_wait", "unmeasured", "last_recorded_at"]
@@ -98,4 +109,6 @@ def diner_activity_upsert(spark: SparkSession, tables_dir: str, table_root: str
     for day in days:
         rows = stored.where(F.col("day") == F.lit(day))
         table.merge(f"{day:%Y-%m-%d}", lambda cur, rows=rows: merge_activity(cur, rows))
-    return table.current().select(*ACTIVITY_COLUMNS)
+    _recount(table, stored, "event_count", lambda rows: merge_activity(idle, rows))
+    # Diners added since the table was made have no row yet.
+    return merge_activity(table.current(), idle).select(*ACTIVITY_COLUMNS)

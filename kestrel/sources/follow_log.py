@@ -26,7 +26,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(line.isNull() | (line == ""), F.lit("empty line"))
         .when(user_part == "", F.lit("leading space"))
         .when(user_part.startswith("#"), F.lit("comment marker"))
-        .when(user_part.rlike("^[0-9]+$") & user_id.isNull(), F.lit("user id out of range"))
+        .when(user_part.rlike("\\A[0-9]+\\z") & user_id.isNull(), F.lit("user id out of range"))
         .when(user_id.isNull(), F.lit("user id not an integer"))
     )
     return lines.withColumns(

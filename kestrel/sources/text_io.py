@@ -9,14 +9,14 @@ from pyspark.sql.types import StructType
 
 
 def kv_text_sink(df: DataFrame, path: str, sep: str = "\t", order_by: list[str] | None = None) -> None:
-    """Write each row as its columns joined by ``sep``, no header.
+    """Write each row as its columns joined by ``sep``, no header. A null is an empty field.
 
     With ``order_by`` the files are range-partitioned and sorted, so reading
     ``part-00000``, ``part-00001``, ... in name order gives the rows in order.
     """
     if order_by:
         df = df.orderBy(*order_by)
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])
+    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 

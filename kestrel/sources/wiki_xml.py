@@ -30,7 +30,7 @@ def parse_pages(fragments: DataFrame) -> DataFrame:
     page_id = F.trim(F.col("page.id"))
     return parsed.withColumns(
         {
-            "doc_id": F.when(page_id.rlike("^[0-9]+$"), page_id.try_cast("bigint")),
+            "doc_id": F.when(page_id.rlike("\\A[0-9]+\\z"), page_id.try_cast("bigint")),
             "title": F.col("page.title"),
             "revisions": F.col("page.revision"),
         }
@@ -91,7 +91,7 @@ def revisions(fragments: DataFrame) -> DataFrame:
     )
     rev_id = F.trim(F.col("r.id"))
     rows = exploded.select(
-        F.when(rev_id.rlike("^[0-9]+$"), rev_id.try_cast("bigint")).alias("rev_id"),
+        F.when(rev_id.rlike("\\A[0-9]+\\z"), rev_id.try_cast("bigint")).alias("rev_id"),
         "doc_id",
         F.try_to_timestamp(F.trim(F.col("r.timestamp"))).alias("rev_time"),
         F.length(F.coalesce(F.col("r.text"), F.lit(""))).cast("bigint").alias("text_chars"),

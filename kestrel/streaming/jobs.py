@@ -3,8 +3,9 @@
 Every job reads a folder of Parquet files as a file stream, keeps its state
 in a checkpoint folder, and writes through an idempotent sink, so stopping
 and restarting resumes without loss or double counting. Re-delivered rows,
-which repeat their id and arrival time, are dropped by a deduplication whose
-state a watermark on the arrival time keeps bounded.
+which repeat their id, are dropped. There is no watermark: it would drop rows that
+come late, so the state keeps the ids of all rows seen and grows with them. On
+large streams, keep it on disk with Spark's RocksDB state store.
 """
 
 from __future__ import annotations
@@ -17,9 +18,6 @@ from kestrel.operators import clustering as km
 from kestrel.sources import follow_log, points, wiki_xml
 from kestrel.streaming.changelog import ChangeLog
 
-DEDUP_WATERMARK = "1 day"
-
-
 def _source(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     """A Parquet file stream; ``files_per_batch`` caps a micro-batch (None: all new files)."""
     reader = spark.readStream.schema(schema)
@@ -45,8 +43,7 @@ def follower_counts_stream(spark, landing, schema, table_root, checkpoint, files
     edges = (
         follow_log.parse_lines(lines)
         .where(F.col("reason").isNull())
-        .withWatermark("arrived_at", DEDUP_WATERMARK)
-        .dropDuplicatesWithinWatermark(["line_no"])
+        .dropDuplicates(["line_no"])
     )
     counts = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("followers"))
     _run(counts, checkpoint, ChangeLog(spark, table_root, ["user_id"]).write_batch)
@@ -60,8 +57,7 @@ def diner_activity_stream(spark, landing, schema, table_root, checkpoint, files_
     """Event count, total wait and unmeasured events per diner as meals arrive."""
     events = (
         _source(spark, landing, schema, files_per_batch)
-        .withWatermark("recorded_at", DEDUP_WATERMARK)
-        .dropDuplicatesWithinWatermark(["event_id"])
+        .dropDuplicates(["event_id"])
     )
     activity = events.groupBy("diner_id").agg(
         F.count(F.lit(1)).alias("event_count"),
@@ -90,8 +86,7 @@ def pages_latest_stream(spark, landing, schema, table_root, checkpoint, files_pe
     """Keep each url's latest fetch; an older fetch never replaces a newer one."""
     fetches = (
         _source(spark, landing, schema, files_per_batch)
-        .withWatermark("fetched_at", DEDUP_WATERMARK)
-        .dropDuplicatesWithinWatermark(["fetch_id"])
+        .dropDuplicates(["fetch_id"])
     )
     latest = fetches.groupBy("url").agg(
         F.max_by(

@@ -4,6 +4,14 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
+
+import duckdb
+
+TABLES = [
+    "follow_lines", "wiki_page_xml", "feature_points", "crawl_pages", "crawl_seeds",
+    "life_boards", "life_cells", "diners", "meal_events",
+]
 
 
 def _norm(v, places):
@@ -43,3 +51,13 @@ def assert_same(df, con, sql, columns=None, places=6):
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+def duck(tables_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        p = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(p):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    return con

@@ -1,16 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from kestrel.session import build_session
 
-TABLES = [
-    "follow_lines", "wiki_page_xml", "feature_points", "crawl_pages", "crawl_seeds",
-    "life_boards", "life_cells", "diners", "meal_events",
-]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,13 +34,3 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck(tables_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        p = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con

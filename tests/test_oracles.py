@@ -2,8 +2,8 @@
 
 import pytest
 
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
+
 from kestrel.plans import fairness, fairness_sql, followers, followers_sql, grid, grid_sql
 from kestrel.plans import links, links_sql, text, text_sql, upserts
 

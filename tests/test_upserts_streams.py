@@ -73,3 +73,24 @@ def test_upsert_tables_are_kept_per_source_folder(spark, tmp_path):
         got = upserts.follower_counts_upsert(spark, str(tmp_path / name))
         want = fo.follower_counts(follow_log.follow_edges(df))
         assert sorted((r.user_id, r.followers) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_follower_stream_keeps_late_rows_in_any_file_order(spark, tmp_path):
+    lines = follow_rows(spark)
+    landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
+    for d in (3, 0, 2, 1):
+        day = (F.col("arrived_at") >= T0 + datetime.timedelta(days=d)) & (F.col("arrived_at") < T0 + datetime.timedelta(days=d + 1))
+        lines.where(day).coalesce(1).write.mode("append").parquet(landing)
+    jobs.follower_counts_stream(spark, landing, lines.schema, table, ckpt, files_per_batch=1)
+    got = sorted(tuple(r) for r in jobs.follower_counts_table(spark, table).collect())
+    assert got == sorted(tuple(r) for r in fo.follower_counts(follow_log.follow_edges(lines)).collect())
+
+
+def test_follower_upsert_counts_lines_added_to_an_applied_day(spark, tmp_path):
+    lines = follow_rows(spark)
+    root = work_path(spark, "test-upsert", uuid.uuid4().hex)
+    for name, df in (("few", lines.where(F.col("line_no") % 4 != 1)), ("all", lines)):
+        df.write.parquet(str(tmp_path / name / "follow_lines.parquet"))
+        got = upserts.follower_counts_upsert(spark, str(tmp_path / name), root)
+        want = fo.follower_counts(follow_log.follow_edges(df))
+        assert sorted((r.user_id, r.followers) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
