@@ -22,12 +22,15 @@ BLOCK_BYTES = 8 << 20
 SPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder as Parquet and read it back.
 
-    This cuts the lineage, so a lost executor repeats one stage at most.
+    This cuts the lineage, so a lost executor repeats one stage at most. The new folder is added to
+    ``made``, for a caller that deletes it once nothing reads it any more.
     """
     path = fresh_path(df.sparkSession, name)
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

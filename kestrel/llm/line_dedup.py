@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import SPACE, free_shuffles, staged
-from kestrel.session import read_table
+from kestrel.session import read_table, remove_own_path
 
 #: Words are counted in this many buckets, a table of fixed size whatever the vocabulary.
 BUCKETS = 1 << 16
@@ -78,15 +78,15 @@ def may_match(a: str, b: str, percent: int) -> Column:
     )
 
 
-def later_of(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def later_of(pairs: DataFrame, lines: DataFrame, percent: int, made: list[str]) -> DataFrame:
     """``(id)`` of the later line of each pair ``(x, y)`` that is as similar as asked.
 
     The codes of the few lines in a pair are set apart first, so that the others move once at most.
     """
-    pairs = staged(pairs.distinct(), "line-pairs")
+    pairs = staged(pairs.distinct(), "line-pairs", made)
     free_shuffles(lines.sparkSession)
     ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    met = staged(lines.select("id", "doc_id", "line_no", "codes").join(ids, "id", "left_semi"), "paired-lines")
+    met = staged(lines.select("id", "doc_id", "line_no", "codes").join(ids, "id", "left_semi"), "paired-lines", made)
     free_shuffles(lines.sparkSession)
     x, y = (
         met.select(F.col("id").alias(k), F.struct("doc_id", "line_no").alias(f"at_{k}"), F.col("codes").alias(f"codes_{k}"))
@@ -98,7 +98,7 @@ def later_of(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "x").join(y, "y").where(similar).select(later.alias("id")).distinct()
 
 
-def near_leaders(lines: DataFrame, percent: int) -> DataFrame:
+def near_leaders(lines: DataFrame, percent: int, made: list[str]) -> DataFrame:
     """Lines similar to the first line with the same four least, or greatest, codes.
 
     This settles nearly all copies of a much-changed line in one comparison each, so that the join
@@ -110,16 +110,16 @@ def near_leaders(lines: DataFrame, percent: int) -> DataFrame:
     first = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "id", "n", "sketch")).alias("first"))
     first = first.select("key", F.col("first.id").alias("id"), F.col("first.n").alias("n"), F.col("first.sketch").alias("sketch"))
     pairs = keyed.alias("a").join(first.alias("b"), "key").where((F.col("a.id") != F.col("b.id")) & may_match("a", "b", percent))
-    return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")), lines, percent)
+    return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")), lines, percent, made)
 
 
-def near_others(lines: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
+def near_others(lines: DataFrame, settled: DataFrame, percent: int, made: list[str]) -> DataFrame:
     """Lines similar to any earlier line, but for pairs of ``settled`` ones."""
     n = F.col("n")
     prefix = F.slice("codes", 1, (n - F.ceil(F.lit(percent) * n / 100) + 1).cast("int"))
     marked = lines.select("id", "n", "sketch", prefix.alias("prefix")).join(settled.withColumn("done", F.lit(True)), "id", "left")
     # Written, so that both sides of the join below share one shuffle.
-    marked = staged(marked.select("id", "n", "sketch", F.col("done").isNull().alias("open"), "prefix"), "line-prefixes")
+    marked = staged(marked.select("id", "n", "sketch", F.col("done").isNull().alias("open"), "prefix"), "line-prefixes", made)
     free_shuffles(lines.sparkSession)
     words = marked.select("id", "n", "sketch", "open", F.posexplode("prefix").alias("place", "code"))
     a, b = words.alias("a"), words.alias("b")
@@ -128,7 +128,7 @@ def near_others(lines: DataFrame, settled: DataFrame, percent: int) -> DataFrame
         (F.col("a.id") < F.col("b.id")) & (F.col("a.open") | F.col("b.open")) & may_match("a", "b", percent)
         & (left >= least_shared(F.col("a.n") + F.col("b.n"), percent))
     )
-    return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")), lines, percent)
+    return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")), lines, percent, made)
 
 
 def unmatched_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -137,14 +137,18 @@ def unmatched_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines match if the Jaccard similarity of their sets of words is ``percent`` or more; the order is that
     of ``doc_id``, nulls first, and of the lines of a document. A line also goes if what it matches goes.
     """
-    spark = docs.sparkSession
-    lines = staged(distinct_lines(docs), "lines")
+    spark, made = docs.sparkSession, []
+    lines = staged(distinct_lines(docs), "lines", made)
     free_shuffles(spark)
-    led = staged(near_leaders(lines, percent), "led-lines")
+    led = staged(near_leaders(lines, percent, made), "led-lines", made)
     free_shuffles(spark)
-    met = staged(near_others(lines, led, percent), "met-lines")
+    met = staged(near_others(lines, led, percent, made), "met-lines", made)
     free_shuffles(spark)
-    return lines.join(led.union(met), "id", "left_anti").select("doc_id", "line_no")
+    kept = staged(lines.select("id", "doc_id", "line_no").join(led.union(met), "id", "left_anti").drop("id"), "kept-lines")
+    free_shuffles(spark)
+    for path in made:
+        remove_own_path(spark, path)
+    return kept
 
 
 def drop_matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -157,7 +161,15 @@ def drop_matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     joined = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
     lines = F.split("text", "\n")
     gone = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("_kept", F.array().cast("array<int>")))
-    text = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(gone, i) | ~line.rlike("[^ \\t\\x0B\\f\\r]")), "\n")
+    wordless = "\\A[ \\t\\x0B\\f\\r]*\\z"
+    # The one-element array names what is gone, so that it is found once for all lines.
+    text = F.get(
+        F.transform(
+            F.array(gone),
+            lambda g: F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(g, i) | line.rlike(wordless)), "\n"),
+        ),
+        0,
+    )
     return joined.withColumn("text", text).select(*docs.columns)
 
 
