@@ -29,7 +29,7 @@ STEP = 512
 SHARD_TOKENS = 1 << 22
 
 #: Words whose ids a task remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 
 SHARD = (
     "shard bigint, doc_ids array<bigint>, ends array<bigint>, length bigint, "
@@ -137,9 +137,10 @@ def token_ids(texts: pa.Array, spec: str, end_id: int) -> tuple[np.ndarray, np.n
     coded = words.dictionary_encode()
     distinct = coded.dictionary.to_pylist()
     new = [w for w in distinct if w not in known]
-    if len(known) + len(new) > REMEMBERED + len(distinct):
+    if len(known) + len(new) > REMEMBERED:
+        held = {w: known[w] for w in distinct if w in known}  # those in use, among them the frequent ones
         known.clear()
-        new = distinct
+        known.update(held)
     for k in range(0, len(new), 1 << 14):
         part = new[k : k + (1 << 14)]
         known.update(zip(part, (e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
