@@ -11,6 +11,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ SHARD_TOKENS = 1 << 22
 #: Words whose ids a task remembers.
 REMEMBERED = 1 << 19
 
+#: What parts the words of a line that is encoded at once, and how many words it has.
+PART, LINE_WORDS = "\x01", 128
+
 SHARD = (
     "shard bigint, doc_ids array<bigint>, ends array<bigint>, length bigint, "
     "planes array<struct<zeros:bigint,bits:binary,ranks:binary>>"
@@ -52,7 +56,7 @@ class WaveletMatrix:
             packed = np.append(packed, np.zeros(-len(packed) % (STEP // 8) + STEP // 8, np.uint8))
             ones = np.bitwise_count(packed.view(np.uint64)).reshape(-1, STEP // 64).sum(axis=1)
             ranks = np.concatenate([[0], np.cumsum(ones)[:-1]]).astype(np.uint32)
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([ids[np.flatnonzero(~bits)], ids[np.flatnonzero(bits)]])
             planes.append((len(bits) - int(np.count_nonzero(bits)), packed, ranks))
         return cls(len(ids), planes)
 
@@ -106,14 +110,13 @@ class WaveletMatrix:
         return at
 
     def tokens(self) -> np.ndarray:
-        """All ids in order."""
-        at, out = np.arange(self.length), np.zeros(self.length, np.uint32)
-        for zeros, packed, _ in self.planes:
-            bits = np.unpackbits(packed, count=self.length, bitorder="little")
-            ones = np.cumsum(bits, dtype=np.int64) - bits
-            moved = np.where(bits == 1, zeros + ones, np.arange(self.length) - ones)
-            out = out << np.uint32(1) | bits[at]
-            at = moved[at]
+        """All ids in order, from the last plane back to the first."""
+        out = np.zeros(self.length, np.uint32)
+        for k, (zeros, packed, _) in enumerate(reversed(self.planes)):
+            bits = np.unpackbits(packed, count=self.length, bitorder="little").view(bool)
+            low, out = out, np.empty_like(out)
+            out[np.flatnonzero(~bits)] = low[:zeros]
+            out[np.flatnonzero(bits)] = low[zeros:] | np.uint32(1 << k)
         return out
 
 
@@ -127,6 +130,25 @@ def tokenizer_for(spec: str) -> tuple[Tokenizer, dict[str, list[int]]]:
     return tokenizer, {}
 
 
+def word_ids(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]:
+    """Ids of each word.
+
+    Words are encoded in lines, parted by a control character with an id of its own: a call for each word costs
+    more. Words with that character, or all if it has no such id, are encoded alone.
+    """
+    mark = tokenizer.encode(PART, add_special_tokens=False).ids
+    for k in range(0, len(words), LINE_WORDS):
+        line = words[k : k + LINE_WORDS]
+        text = f" {PART} ".join(line)
+        if len(mark) == 1 and text.count(PART) == len(line) - 1:
+            ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            cuts = [-1, *(i for i, token in enumerate(ids) if token == mark[0]), len(ids)]
+            if len(cuts) == len(line) + 1:
+                yield from (ids[a + 1 : b] for a, b in pairwise(cuts))
+                continue
+        yield from (e.ids for e in tokenizer.encode_batch_fast(line, add_special_tokens=False))
+
+
 def token_ids(texts: pa.Array, spec: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end_id``, and the number of ids of each text.
 
@@ -141,9 +163,7 @@ def token_ids(texts: pa.Array, spec: str, end_id: int) -> tuple[np.ndarray, np.n
         held = {w: known[w] for w in distinct if w in known}  # those in use, among them the frequent ones
         known.clear()
         known.update(held)
-    for k in range(0, len(new), 1 << 14):
-        part = new[k : k + (1 << 14)]
-        known.update(zip(part, (e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
+    known.update(zip(new, word_ids(tokenizer, new)))
     ids = [known[w] for w in distinct]
     ids.append([end_id])
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
