@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ STEP = 512
 SHARD_TOKENS = 1 << 22
 
 #: Words whose ids a task remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 
 #: What parts the words of a line that is encoded at once, and how many words it has.
 PART, LINE_WORDS = "\x01", 128
@@ -121,7 +122,7 @@ class WaveletMatrix:
 
 
 @lru_cache(maxsize=1)
-def tokenizer_for(spec: str) -> tuple[Tokenizer, dict[str, list[int]]]:
+def tokenizer_for(spec: str) -> tuple[Tokenizer, dict[str, bytes]]:
     """A vocabulary's tokenizer and the ids of words met so far, kept by each Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(spec)
@@ -130,8 +131,8 @@ def tokenizer_for(spec: str) -> tuple[Tokenizer, dict[str, list[int]]]:
     return tokenizer, {}
 
 
-def word_ids(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]:
-    """Ids of each word.
+def word_ids(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """Ids of each word, four bytes each.
 
     Words are encoded in lines, parted by a control character with an id of its own: a call for each word costs
     more. Words with that character, or all if it has no such id, are encoded alone.
@@ -141,33 +142,45 @@ def word_ids(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]:
         line = words[k : k + LINE_WORDS]
         text = f" {PART} ".join(line)
         if len(mark) == 1 and text.count(PART) == len(line) - 1:
-            ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            cuts = [-1, *(i for i, token in enumerate(ids) if token == mark[0]), len(ids)]
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            cuts = [-1, *np.flatnonzero(ids == mark[0]).tolist(), len(ids)]
             if len(cuts) == len(line) + 1:
-                yield from (ids[a + 1 : b] for a, b in pairwise(cuts))
+                data = ids.tobytes()
+                yield from (data[4 * a + 4 : 4 * b] for a, b in pairwise(cuts))
                 continue
-        yield from (e.ids for e in tokenizer.encode_batch_fast(line, add_special_tokens=False))
+        yield from (np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast(line, add_special_tokens=False))
+
+
+def stem_and_tail(word: str) -> tuple[str, str]:
+    """A word of letters and the punctuation after it; any other word stays whole."""
+    stem = word.rstrip(punctuation)
+    if not stem.isalpha():
+        return word, ""
+    # Other letters may change their accents with their case.
+    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
 
 
 def token_ids(texts: pa.Array, spec: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end_id``, and the number of ids of each text.
 
-    The vocabulary has to drop white space, so that words are encoded alone: each distinct one once.
+    The vocabulary has to ignore case, drop white space and part letters from punctuation, so that words and the
+    punctuation after them are encoded alone: each distinct one once.
     """
     tokenizer, known = tokenizer_for(spec)
     words, counts = split_words(texts)
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    new = [w for w in distinct if w not in known]
+    distinct = list(map(stem_and_tail, coded.dictionary.to_pylist()))
+    used = {part for pair in distinct for part in pair}
+    new = [part for part in used if part not in known]
     if len(known) + len(new) > REMEMBERED:
-        held = {w: known[w] for w in distinct if w in known}  # those in use, among them the frequent ones
+        held = {part: known[part] for part in used if part in known}  # those in use, among them the frequent ones
         known.clear()
         known.update(held)
     known.update(zip(new, word_ids(tokenizer, new)))
-    ids = [known[w] for w in distinct]
-    ids.append([end_id])
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
+    ids = [known[stem] + known[tail] if tail else known[stem] for stem, tail in distinct]
+    ids.append(np.uint32(end_id).tobytes())
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat = np.frombuffer(b"".join(ids), np.uint32)
     order = np.insert(coded.indices.to_numpy().astype(np.int64), np.cumsum(counts), len(distinct))
     lengths = sizes[order]
     ends = np.cumsum(lengths)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from kestrel.llm import byte_pair, personal_data, token_store
 from kestrel.session import fresh_path
 
-ODD = ["<|endoftext|> x<|endoftext|>", "a" * 3000, "  two  spaces\t\n\n x", "it's १२ 中文 é 🙂", "\x1c\x85 z", "a\x01b \x01 c"]
+ODD = ["<|endoftext|> x<|endoftext|>", "a" * 3000, "  two  spaces\t\n\n x", "it's १२ 中文 é 🙂", "\x1c\x85 z", "a\x01b \x01 c", "T\u0308. IT'S! don't'' <|ENDOFTEXT|>. é́. \u0130x."]
 
 
 def test_byte_pairs_equal_the_library(spark, docs, texts, tokenizer_dir):
