@@ -71,15 +71,14 @@ def live_edges(pairs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def link_reach(pairs: DataFrame, pages: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``(seed_id, url, depth, seq)``: breadth-first reach of live pages from each seed.
-
-    ``seeds`` holds ``seed_id, seed_url, max_depth, max_pages``. The seed has
-    depth 0; a live target of a page at depth d gets depth d+1 unless it has a
-    smaller one, up to ``max_depth``. Dead targets are never reached. Reached
-    urls are numbered in (depth, url) order and cut at ``max_pages`` (null: no
-    cut). All seeds advance together, one join per level; the frontier and
-    the visited set are checkpointed at every level.
+def link_depths(pairs: DataFrame, pages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(seed_id, url, depth)``: breadth-first reach of live pages from each seed.
+
+    ``seeds`` holds ``seed_id, seed_url, max_depth``. The seed has depth 0; a
+    live target of a page at depth d gets depth d+1 unless it has a smaller
+    one, up to ``max_depth``. Dead targets are never reached. All seeds advance
+    together, one join per level; the frontier and the visited set are
+    checkpointed at every level.
     """
     live = pages.where("is_live").select("url")
     edges = pairs.join(live.select(F.col("url").alias("dst_url")), "dst_url", "left_semi").select(
@@ -106,7 +105,16 @@ def link_reach(pairs: DataFrame, pages: DataFrame, seeds: DataFrame) -> DataFram
             break
         visited = materialize(visited.unionByName(frontier))
         depth += 1
-    numbered = number_rows(visited.select("seed_id", "url", "depth"), ["seed_id"], ["depth", "url"])
+    return visited.select("seed_id", "url", "depth")
+
+
+def link_reach(pairs: DataFrame, pages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(seed_id, url, depth, seq)``: the pages of ``link_depths`` within each seed's budget.
+
+    Reached urls are numbered in (depth, url) order and cut at the seed's
+    ``max_pages`` (null: no cut).
+    """
+    numbered = number_rows(link_depths(pairs, pages, seeds), ["seed_id"], ["depth", "url"])
     budget = seeds.select("seed_id", "max_pages")
     return (
         numbered.join(budget, "seed_id")

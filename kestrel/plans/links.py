@@ -75,6 +75,13 @@ def link_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.link_reach(_pairs(pages), pages, seeds)
 
 
+def link_reach_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages first reached at each depth from every seed, whatever its page budget."""
+    pages = _pages(spark, tables_dir)
+    depths = lk.link_depths(_pairs(pages), pages, read_table(spark, tables_dir, "crawl_seeds"))
+    return depths.groupBy("seed_id", "depth").agg(F.count(F.lit(1)).alias("pages"))
+
+
 def crawl_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store each seed's selected pages as numbered files, one partition per seed.
 

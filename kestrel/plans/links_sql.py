@@ -47,7 +47,7 @@ SELECT g.url,
 FROM pages g WHERE g.is_live
 """
 
-LINK_REACH = PAGES + """
+REACH = PAGES + """
 , edges AS (
   SELECT DISTINCT p.src_url AS src, p.dst_url AS dst FROM pairs p JOIN pages g ON g.url = p.dst_url AND g.is_live
 ), reach AS (
@@ -62,8 +62,15 @@ LINK_REACH = PAGES + """
       GROUP BY r.seed_id, e.dst
     ) SELECT * FROM r)
 )
+"""
+
+LINK_REACH = REACH + """
 SELECT seed_id, url, CAST(depth AS INTEGER) AS depth, CAST(seq AS INTEGER) AS seq FROM (
   SELECT r.*, row_number() OVER (PARTITION BY r.seed_id ORDER BY depth, url) AS seq, s.max_pages
   FROM reach r JOIN crawl_seeds s USING (seed_id))
 WHERE max_pages IS NULL OR seq <= max_pages
 """
+
+LINK_REACH_LEVELS = REACH + """
+SELECT seed_id, CAST(depth AS INTEGER) AS depth, count(*) AS pages FROM reach GROUP BY ALL
+"""

@@ -35,6 +35,7 @@ CASES = [
     (links.dead_links_report, links_sql.DEAD_LINKS_REPORT),
     (links.in_link_counts, links_sql.IN_LINK_COUNTS),
     (links.link_reach, links_sql.LINK_REACH),
+    (links.link_reach_levels, links_sql.LINK_REACH_LEVELS),
     (grid.cells_clean, grid_sql.CELLS_CLEAN),
     (grid.grid_neighbor_count, grid_sql.GRID_NEIGHBOR_COUNT),
     (grid.neighbor_histogram, grid_sql.NEIGHBOR_HISTOGRAM),
