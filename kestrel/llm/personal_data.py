@@ -9,6 +9,7 @@ the rewritten text is mapped back to the source.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -46,25 +47,21 @@ DIGIT_WORDS = {
 #: bare ones only between words that could be parts of an address.
 REWRITES = re.compile(
     r"""
-    (?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*)
-    | (?P<dot>\s*[\[({<]\s*(?:dot|punkt|punto|point|\.)\s*[\])}>]\s*)
-    | (?P<bare_at>(?<=\w)\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({]\s*dot\s*[\])}]\s*|\.)[a-z0-9]))
-    | (?P<bare_dot>(?<=\w)\s+dot\s+(?=[a-z0-9]))
-    | (?P<plus>\bplus\s+(?=(?:zero|oh|one|two|three|four|five|six|seven|eight|nine|[0-9])\b))
-    | (?P<digit>\b(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)\b)
+    (?=[\s\[({<])(?:
+        (?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*)
+        | (?P<dot>\s*[\[({<]\s*(?:dot|punkt|punto|point|\.)\s*[\])}>]\s*)
+        | (?P<bare_at>(?<=\w)\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({]\s*dot\s*[\])}]\s*|\.)[a-z0-9]))
+        | (?P<bare_dot>(?<=\w)\s+dot\s+(?=[a-z0-9]))
+    )
+    | \b(?=[efnopstz])(?:
+        (?P<plus>plus\s+(?=(?:zero|oh|one|two|three|four|five|six|seven|eight|nine|[0-9])\b))
+        | (?P<digit>(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)\b)
+    )
     | (?P<other>[^\x00-\x7f])
     """,
     re.VERBOSE | re.IGNORECASE,
 )
 
-#: Texts without any of these need no rewriting.
-HINT = re.compile(
-    r"[\[({<]\s*(?:at|@|dot|punkt|punto|point|\.)\s*[\])}>]|\sdot\s|[０-９＠﹫．。․＋－‐‑–−\u00a0\u200b-\u200d\u2060\ufeff\u00ad]"
-    r"|[Ͱ-֏ɡⅰ-ⅿ؀-ൿ\U0001d7ce-\U0001d7ff]|\b(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)\b[ -]+"
-    r"(?:zero|oh|one|two|three|four|five|six|seven|eight|nine|[0-9])",
-    re.IGNORECASE,
-)
-
 
 def luhn(digits: str) -> bool:
     """Whether the digits pass the checksum of payment cards."""
@@ -99,16 +96,23 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def rewritten(text: str) -> tuple[str, list[int], list[int]]:
-    """The text without disguises, and where each of its characters starts and ends in the source."""
-    out: list[str] = []
-    starts: list[int] = []
-    ends: list[int] = []
+def rewritten(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
+    """The text without disguises, where its pieces start, and the source of each piece.
 
-    def copy(start: int, end: int) -> None:
-        out.append(text[start:end])
-        starts.extend(range(start, end))
-        ends.extend(range(start + 1, end + 1))
+    A source is ``(start, end, copied)``; a piece that isn't copied is one sign.
+    """
+    out: list[str] = []
+    cuts: list[int] = []
+    sources: list[tuple[int, int, bool]] = []
+    size = 0
+
+    def add(piece: str, start: int, end: int, copied: bool) -> None:
+        nonlocal size
+        if piece:
+            out.append(piece)
+            cuts.append(size)
+            sources.append((start, end, copied))
+            size += len(piece)
 
     done, spelled = 0, -1
     for m in REWRITES.finditer(text):
@@ -120,27 +124,32 @@ def rewritten(text: str) -> tuple[str, list[int], list[int]]:
         elif kind == "other":
             digit = str(int(m[0])) if m[0].isdecimal() else None
             sign = digit or SIGNS.get(m[0]) or LOOKALIKES.get(m[0], "" if m[0] in HIDDEN else m[0])
+            if sign == m[0]:
+                continue
         else:
             sign = {"at": "@", "bare_at": "@", "dot": ".", "bare_dot": ".", "plus": "+"}.get(kind, "")
-        copy(done, start)
-        if sign:
-            out.append(sign)
-            starts.append(start)
-            ends.append(end)
+        add(text[done:start], done, start, True)
+        add(sign, start, end, False)
         done = end
-    copy(done, len(text))
-    return "".join(out), starts, ends
+    add(text[done:], done, len(text), True)
+    return "".join(out), cuts, sources
 
 
 def disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Identifiers that only the rewritten text shows, without those that touch a plain one."""
-    if not HINT.search(text):
+    clean, cuts, sources = rewritten(text)
+    if clean == text:
         return []
-    clean, starts, ends = rewritten(text)
+
+    def source(at: int) -> tuple[int, int]:
+        piece = bisect_right(cuts, at) - 1
+        start, end, copied = sources[piece]
+        return (start + at - cuts[piece], start + at - cuts[piece] + 1) if copied else (start, end)
+
     taken = sorted((start, end) for _, start, end in plain)
     found = []
     for kind, a, b in identifiers(clean):
-        start, end = starts[a], ends[b - 1]
+        start, end = source(a)[0], source(b - 1)[1]
         if all(end <= s or e <= start for s, e in taken) and (kind, start, end) not in plain:
             found.append((kind, start, end))
     return found

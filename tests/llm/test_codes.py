@@ -72,6 +72,9 @@ def test_disguised_identifiers(spark):
         "аdmin＠example.com": "email:0:17",
         "call plus four four two zero seven nine four six zero nine": "phone:5:58",
         "card 4111 1111 1111 1111, host 10.0.0.1": "card:5:24,ip:31:39",
+        "jane at example.com": "email:0:19", "jane@example dot com": "email:0:20", "jane[at]example.com": "email:0:19",
+        "jane@example(dot)com": "email:0:20", "plus 1 212 555 0100": "phone:0:19", "host 10.0.0.one": "ip:5:15",
+        "jаne@example": "", "jane＠example.com": "email:0:16", "jane@exam\u00adple.com": "email:0:17",
         "we met at noon. dot the i": "", "host 10.0.0.999": "", "": "", None: "",
     }
     rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
