@@ -136,7 +136,7 @@ def rewritten(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
 
 
 def disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Identifiers that only the rewritten text shows, without those that touch a plain one."""
+    """Identifiers of the rewritten text that reach beyond the plain ones."""
     clean, cuts, sources = rewritten(text)
     if clean == text:
         return []
@@ -150,7 +150,11 @@ def disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str, i
     found = []
     for kind, a, b in identifiers(clean):
         start, end = source(a)[0], source(b - 1)[1]
-        if all(end <= s or e <= start for s, e in taken) and (kind, start, end) not in plain:
+        rest = start
+        for s, e in taken:
+            if s <= rest:
+                rest = max(rest, e)
+        if rest < end:
             found.append((kind, start, end))
     return found
 

@@ -75,6 +75,8 @@ def test_disguised_identifiers(spark):
         "jane at example.com": "email:0:19", "jane@example dot com": "email:0:20", "jane[at]example.com": "email:0:19",
         "jane@example(dot)com": "email:0:20", "plus 1 212 555 0100": "phone:0:19", "host 10.0.0.one": "ip:5:15",
         "jаne@example": "", "jane＠example.com": "email:0:16", "jane@exam\u00adple.com": "email:0:17",
+        "jane dot doe@example.com": "email:0:24,email:9:24", "jаne@example.com": "email:0:16,email:2:16",
+        "jane@example.com, one": "email:0:16",
         "we met at noon. dot the i": "", "host 10.0.0.999": "", "": "", None: "",
     }
     rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
