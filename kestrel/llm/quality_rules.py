@@ -1,15 +1,17 @@
 """Quality rules whose cutoffs bound how many good documents they reject.
 
 Each rule compares one share of a text (symbols, repeated words and so on) with a
-cutoff. A cutoff is used in a stratum only if labelled good documents there prove,
-by an exact binomial bound, that it rejects few of them.
+cutoff. Cutoffs are used in a stratum only if labelled good documents there prove,
+by an exact binomial bound, that all rules together reject few of them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from math import exp, lgamma, log, log1p
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +36,11 @@ SHARES = {
     "dup_lines": ("n_dup_lines", "n_lines"),
 }
 
-#: Cutoffs tried, fixed in advance so that the labelled documents serve only to test them.
+#: How much larger each rule's cutoff is than that for symbols. Prose has hardly any symbols, but capitals at the
+#: start of names and sentences, and phrases and lines that it repeats on purpose.
+SCALES = {"symbols": 1, "marks": 1, "upper": 4, "repeats": 8, "dup_lines": 8}
+
+#: Cutoffs for symbols, fixed in advance so that the labelled documents serve only to test them.
 GRID = [0.005, 0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.16, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.75]
 
 
@@ -122,31 +128,33 @@ def upper_bound(errors: int, n: int, risk: float) -> float:
 def choose_cutoffs(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_rejected: float = 0.02, risk: float = 0.05
 ) -> list[tuple[str | None, str, float]]:
-    """``(stratum, rule, cutoff)``: for each rule the lowest cutoff that is proven safe.
+    """``(stratum, rule, cutoff)``: the lowest cutoffs of all rules that are proven safe.
 
     With confidence ``1 - risk``, all rules together reject at most ``max_rejected`` of
-    the good documents of every stratum, beyond the base checks. The bound is shared
-    evenly among the rules, and the risk among all strata, rules and cutoffs tried
-    (Bonferroni). A rule without a safe cutoff is not used in that stratum, so strata
-    with few or no labels keep all documents. ``stratum`` is a column with few values:
-    one row for each is collected.
+    the good documents of every stratum, beyond the base checks. The cutoffs of all rules
+    are lowered together along ``GRID``, loosest first, and the first ones without proof end the
+    search. A fixed sequence needs no correction for its length, so the risk is shared among
+    the strata only. Strata with few or no labels keep all documents. ``stratum`` is
+    a column with few values: one row for each is collected.
     """
     good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
     held = with_counts(docs, ["doc_id", stratum]).join(good, "doc_id").where(~base_failed())
+    steps = sorted(GRID, reverse=True)
     errors = [
-        F.count_if(share(rule) > cutoff).alias(f"{rule}_{k}") for rule in SHARES for k, cutoff in enumerate(GRID)
+        F.count_if(reduce(or_, [share(rule) > scale * cutoff for rule, scale in SCALES.items()])).alias(f"step_{k}")
+        for k, cutoff in enumerate(steps)
     ]
     rows = held.groupBy(F.col(stratum).cast("string").alias("stratum")).agg(F.count(F.lit(1)).alias("n"), *errors).collect()
-    each = risk / max(1, len(rows) * len(SHARES) * len(GRID))
-    limit = max_rejected / len(SHARES)
     found = []
     for row in rows:
-        for rule in SHARES:
-            for k, cutoff in enumerate(GRID):
-                wrong = row[f"{rule}_{k}"]
-                if wrong <= limit * row["n"] and upper_bound(wrong, row["n"], each) <= limit:
-                    found.append((row["stratum"], rule, cutoff))
-                    break
+        safe = None
+        for k, cutoff in enumerate(steps):
+            wrong = row[f"step_{k}"]
+            if wrong > max_rejected * row["n"] or upper_bound(wrong, row["n"], risk / len(rows)) > max_rejected:
+                break
+            safe = cutoff
+        if safe is not None:
+            found += [(row["stratum"], rule, scale * safe) for rule, scale in SCALES.items()]
     return found
 
 

@@ -43,6 +43,16 @@ def test_rules_keep_columns_and_rows_without_labels(spark, docs):
     assert {r.doc_id for r in kept.collect()} == {*range(15)}
 
 
+def test_rules_apply_with_few_labels(spark):
+    # Made-up texts: 241 good ones, the last without a label, and one full of symbols.
+    plain = [" ".join(f"w{(i * 37 + j * j) % 9973}" for j in range(60)) for i in range(241)]
+    rows = spark.createDataFrame([*enumerate(plain), (241, plain[0].replace(" w", " #w"))], "doc_id long, text string").withColumn("lang", F.lit("en"))
+    labels = spark.range(240).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    assert {r.doc_id for r in quality_rules.keep_good(rows, labels).collect()} == {*range(241)}
+    # Too few labels for a proof.
+    assert quality_rules.choose_cutoffs(rows, labels.where("doc_id < 140")) == []
+
+
 def test_classifier_on_held_out_labels(spark, tables_dir):
     rows = quality_classifier.document_quality(spark, tables_dir).where("held_out").join(read_table(spark, tables_dir, "labels"), "doc_id")
     rows = rows.select("score", "quality", "predicted").toPandas()
