@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,17 +81,29 @@ def test_base_scores(spark, docs, texts):
     table = suffix_tree_model.word_counts(docs)
     tree = suffix_tree_model.fit(docs, table, word_share=0.001)
     assert (tree.total, tree.distinct) == (len(seen), len(counts))
-    for row in suffix_tree_model.score(docs, table, tree).collect():
+    for row in suffix_tree_model.score(docs, tree).collect():
         expected = sum(np.log10((counts[t] + 1) / (len(seen) + len(counts) + 1)) for t in tokens[row.doc_id])
         assert row.base_score == pytest.approx(expected, rel=1e-9)
         assert row.n_tokens == row.n_known == len(tokens[row.doc_id])
 
 
-def test_symbol_shares_add_up(docs):
-    tree = suffix_tree_model.fit(docs, suffix_tree_model.word_counts(docs), symbol_share=0.002, state_share=0.001, divergence=0.0)
-    every = np.arange(tree.symbols + 1)
-    assert tree.root.sum() == pytest.approx(1)
-    for state in every[:5]:
-        pairs = np.column_stack([np.full(len(every), state), every]).ravel()
-        shares = tree.share(pairs, np.array([len(pairs)]))[1::2]
-        assert shares.sum() == pytest.approx(1, rel=0.02)
+def test_rare_contexts_are_states_whose_shares_add_up(spark):
+    # Made-up texts: after "b", the word before it tells the next one. Most of the corpus is other words.
+    texts = [f"{pair} s{i}" for i, pair in enumerate(["a b c", "x b d"] * 30)] + [" ".join(f"r{i * 500 + j}" for j in range(500)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = suffix_tree_model.word_counts(docs)
+    tree = suffix_tree_model.fit(docs, counts)
+    assert tree.order == 2
+    weights = {r.key: r.model for r in tree.weights.collect()}
+    rows = counts.toPandas()
+    words = suffix_tree_model.word_keys(pa.array(rows.word))
+    a, b = suffix_tree_model.word_keys(pa.array(["a", "b"]))
+    step = suffix_tree_model.STEP
+    pairs = np.array([b]) * step + words
+    triples = (np.array([a]) * step + b) * step + words
+    added = [sum(weights.get(int(k), 0.0) for k in keys) for keys in zip(pairs.view(np.int64), triples.view(np.int64))]
+    # Two kinds of words follow the 60 "b", one kind the 30 "a b".
+    back = 2 / 60 * 1 / 30
+    shares = (rows.n + 1) / (tree.total + tree.distinct + 1) * back * 10 ** np.array(added)
+    assert shares.sum() + back / (tree.total + tree.distinct + 1) == pytest.approx(1, rel=1e-9)
+    assert shares[rows.word == "c"].item() > 0.9
