@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def placed_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """Lines of all text files below ``path``, with what it takes to put them in order again.
+
+    Large files are read in pieces by several tasks. ``file`` is the path of the line's file and ``piece`` where its piece
+    starts there; ``place`` rises by one from line to line within a piece. Lines of only white space are left out before they
+    are counted. Columns of folders named ``column=value`` are kept.
+    """
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    lines = reader.text(path)
+    kept = lines.select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("piece")
+    ).where(F.col("value").rlike("\\S"))
+    return kept.withColumn("place", F.monotonically_increasing_id())
+
+
 def kv_text_sink(df: DataFrame, path: str, sep: str = "\t", order_by: list[str] | None = None) -> None:
     """Write each row as its columns joined by ``sep``, no header. A null is an empty field.
 

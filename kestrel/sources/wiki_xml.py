@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.sources import text_io
+
 PAGE_SCHEMA = (
     "id string, title string, "
     "revision array<struct<id:string, timestamp:string, text:string>>"
@@ -42,28 +44,28 @@ def last_revision_text(revisions) -> F.Column:
     return F.coalesce(F.element_at(revisions, -1)["text"], F.lit(""))
 
 
-def latest_documents(pages: DataFrame) -> DataFrame:
-    """One row per ``doc_id`` from its newest fragment: ``doc_id, title, text, dump_name``.
+def newest(pages: DataFrame, order: list[str], values: list[str]) -> DataFrame:
+    """``doc_id`` and ``values`` of the page copy that comes last in ``order``, one row per page.
 
     Pages are hash-partitioned by ``doc_id`` into the session's shuffle
     partition count before the grouping, which then needs no further
     exchange. The explicit count keeps adaptive execution from merging the
     result into a few byte-sized partitions: the per-document work that
     follows (tokenizing, substring counts) is CPU-bound, not I/O-bound.
+    Only the text of each copy's last revision is shuffled.
     """
-    good = pages.where(F.col("doc_id").isNotNull())
+    last = pages.withColumn("text", last_revision_text(F.col("revisions")))
+    good = last.where(F.col("doc_id").isNotNull()).select("doc_id", *order, *[v for v in values if v not in order])
     partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chosen = good.repartition(partitions, "doc_id").groupBy("doc_id").agg(
-        F.max_by(
-            F.struct(
-                F.col("title"),
-                last_revision_text(F.col("revisions")).alias("text"),
-                F.col("dump_name"),
-            ),
-            F.struct("dumped_at", "fragment_id"),
-        ).alias("d")
+        F.max_by(F.struct(*values), F.struct(*order)).alias("d")
     )
-    return chosen.select("doc_id", "d.title", "d.text", "d.dump_name")
+    return chosen.select("doc_id", "d.*")
+
+
+def latest_documents(pages: DataFrame) -> DataFrame:
+    """One row per ``doc_id`` from its newest fragment: ``doc_id, title, text, dump_name``."""
+    return newest(pages, ["dumped_at", "fragment_id"], ["title", "text", "dump_name"])
 
 
 def wiki_documents(fragments: DataFrame) -> DataFrame:
@@ -108,23 +110,24 @@ def revisions(fragments: DataFrame) -> DataFrame:
     return chosen.select("rev_id", "v.doc_id", "v.rev_time", "v.text_chars", "v.dump_name")
 
 
-def wiki_xml_scan(spark: SparkSession, path: str, dump_name: str | None = None) -> DataFrame:
-    """Read wiki XML dump files as fragments ``(fragment_id, dump_name, dumped_at, xml)``.
+def wiki_xml_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Every page of the wiki XML dump files below ``path``: ``xml``, its place and the columns of its folders.
 
-    Splitting records at ``</page>`` lets every file be read by many tasks; the
-    chunks holding a ``<page>`` are cut from there and closed again. Bodies in
-    a dump are entity-escaped, so ``</page>`` only occurs as the end tag.
+    Records end at ``</page>``, so one large file is read by many tasks. ``file``, ``piece`` and ``place`` give the order of
+    the pages, as ``text_io.placed_lines`` says. Bodies in a dump are entity-escaped, so the tags
+    of a page occur nowhere else.
     """
-    raw = spark.read.option("lineSep", "</page>").text(path).select(
-        F.col("value"), F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("dumped_at"),
-    )
-    start = F.instr(F.col("value"), "<page>")
-    chunks = raw.where(start > 0).select(
-        F.concat(F.col("value").substr(start, F.length("value")), F.lit("</page>")).alias("xml"),
-        F.coalesce(F.lit(dump_name), F.col("file_name")).alias("dump_name"),
-        "dumped_at",
-    )
-    return chunks.withColumn("fragment_id", F.monotonically_increasing_id()).select(
-        "fragment_id", "dump_name", "dumped_at", "xml"
-    )
+    records = text_io.placed_lines(spark, path, "</page>")
+    start = F.regexp_instr("value", F.lit("<page[\\s>]"))
+    cut = F.concat(F.substr("value", start), F.lit("</page>"))
+    return records.where(start > 0).withColumn("xml", cut).drop("value")
+
+
+def dump_documents(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, title, text, file_id``: the newest copy of every page in whole dump files.
+
+    Files lie in folders ``dumped_at=<microseconds>/file_id=<id>`` below ``path``. The newest copy is the last one in the
+    file of the latest dump, ties going to the larger ``file_id``, whatever the times of its revisions.
+    """
+    pages = parse_pages(wiki_xml_scan(spark, path)).withColumn("file_id", F.col("file_id").cast("long"))
+    return newest(pages, ["dumped_at", "file_id", "piece", "place"], ["title", "text", "file_id"])

@@ -5,6 +5,7 @@ import math
 import xml.etree.ElementTree as ET
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import text as tx
 from kestrel.sources import wiki_xml
@@ -49,23 +50,40 @@ def test_newer_fragment_wins_and_bad_id_is_quarantined(spark):
     assert [r.fragment_id for r in wiki_xml.unparsable_fragments(both).collect()] == [11]
 
 
-def test_xml_scan_splits_a_file(spark, tmp_path):
-    pages = "".join(
-        f"<page><title>T{i}</title><id>{i}</id><revision><id>{100 + i}</id>"
-        f"<text>body {i} &lt;b&gt;</text></revision></page>\n" for i in range(300)
-    )
-    path = tmp_path / "dump.xml"
-    path.write_text("<mediawiki>\n" + pages + "</mediawiki>\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+def dump_page(page_id, body, title="T"):
+    return f"<page>\n<title>{title}</title><id>{page_id}</id><revision><id>9</id><text a=\"1\">{body}</text></revision>\n</page>\n"
+
+
+@pytest.mark.parametrize("cut", [64, 101, 500, 1 << 20])
+def test_dump_files_read_in_pieces(spark, tmp_path, cut):
+    """Wherever a file is cut, each page is read once and the last copy in the newest file wins."""
+    files = {
+        (1, 7): [dump_page(i, f"old é{i} &lt;page&gt; &lt;/page&gt;") for i in range(40)] + [dump_page(3, "again"), dump_page("x", "no id")],
+        (2, 5): [dump_page(i, "б" * i) for i in range(10, 20)] + [dump_page(12, " last \n", "A &amp; b"), dump_page(4, "")],
+        (2, 6): [dump_page(15, "larger file id"), "<page><title>t</title><id>16</id><revision><text/></revision></page>"],
+        (3, 1): [],
+    }
+    want = {}
+    for (dumped_at, file_id), pages in sorted(files.items()):
+        folder = tmp_path / f"dumped_at={dumped_at}" / f"file_id={file_id}"
+        folder.mkdir(parents=True)
+        content = "<mediawiki>\n<siteinfo/>\n" + "".join(pages) + "</mediawiki>\n"
+        (folder / "dump.xml").write_text(content)
+        for page in ET.fromstring(content).iter("page"):
+            if page.find("id").text.isdigit():
+                text = page.findall("revision")[-1].find("text").text or ""
+                want[int(page.find("id").text)] = (page.find("title").text, text, file_id)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", cut)
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
     try:
-        frags = wiki_xml.wiki_xml_scan(spark, str(path), "d")
-        assert frags.rdd.getNumPartitions() > 1
-        docs = {r.doc_id: r.text for r in wiki_xml.wiki_documents(frags).collect()}
+        scan = wiki_xml.wiki_xml_scan(spark, str(tmp_path))
+        assert scan.count() == sum(map(len, files.values()))
+        assert cut > 1000 or scan.where("file_id = 7").select(F.spark_partition_id()).distinct().count() > 2
+        found = wiki_xml.dump_documents(spark, str(tmp_path)).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    root = ET.fromstring(path.read_text())
-    want = {int(p.find("id").text): p.find("revision/text").text for p in root.iter("page")}
-    assert docs == want
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(found) == len(want) and {r.doc_id: tuple(r)[1:] for r in found} == want
 
 
 CORPUS = [(1, "data database data, Data"), (2, "don't stop the data"), (3, "Поиск поиск spark"), (4, "")]
