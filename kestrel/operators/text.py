@@ -150,6 +150,22 @@ def inverted_index(top: DataFrame) -> DataFrame:
     )
 
 
+def search(index: DataFrame, queries: DataFrame, own: bool = True) -> DataFrame:
+    """``(query_id, rank, found_doc_id, score)``: the documents that the index holds under the words of each query.
+
+    ``index`` is ``(word, postings)`` and ``queries`` ``(query_id, text)``. A query's distinct terms are cleaned and lower-cased
+    like those of documents. A document's score is the sum over all its postings under them; ranks go by the score to six places,
+    then by ``doc_id``. Each word brings at most the postings that the index kept for it. Without ``own``, a query
+    doesn't find the document whose id it has.
+    """
+    words = queries.select("query_id", F.explode(F.array_distinct(F.transform(clean_terms(F.col("text")), F.lower))).alias("word"))
+    found = words.join(index.select("word", "postings"), "word").select("query_id", F.inline("postings"))
+    found = found if own else found.where("query_id <> doc_id")
+    scored = found.groupBy("query_id", F.col("doc_id").alias("found_doc_id")).agg(F.sum("score").alias("score"))
+    best = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 6)), "found_doc_id")
+    return scored.select("query_id", F.row_number().over(best).alias("rank"), "found_doc_id", "score")
+
+
 def document_length_stats(docs: DataFrame) -> DataFrame:
     """``(doc_id, chars, terms, distinct_terms, words)`` per document, computed in the row."""
     t = with_terms(docs)

@@ -25,7 +25,7 @@ def _fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(
-        wiki_xml.wiki_documents(_fragments(spark, tables_dir)).select("doc_id", "text")
+        wiki_xml.wiki_documents(_fragments(spark, tables_dir)).select("doc_id", "title", "text")
     )
 
 
@@ -162,17 +162,37 @@ def top_postings_per_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.select("word", "rank", "doc_id", "term", "tf", "score")
 
 
+def _stored_index(spark: SparkSession, tables_dir: str, corpus: Corpus, name: str) -> DataFrame:
+    """The index of a corpus, written as the table ``name`` and read back."""
+    path = output_path(spark, tables_dir, name)
+    tx.inverted_index(tx.top_scored(corpus.postings(), corpus.n_docs, 20)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def inverted_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole index: persisted as a table and written as one text line per word."""
-    c = load_corpus(spark, tables_dir)
-    index = tx.inverted_index(tx.top_scored(c.postings(), c.n_docs, 20))
-    path = output_path(spark, tables_dir, "inverted_index")
-    index.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = _stored_index(spark, tables_dir, load_corpus(spark, tables_dir), "inverted_index")
     text_io.index_text_sink(stored, output_path(spark, tables_dir, "inverted_index_text"))
     return stored
 
 
+def inverted_index_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index written as lines ``(word, [<doc_id, score>, ...])`` in word order, read back with their numbers."""
+    index = _stored_index(spark, tables_dir, load_corpus(spark, tables_dir), "inverted_index_of_lines")
+    path = output_path(spark, tables_dir, "inverted_index_lines")
+    text_io.index_lines(index).write.mode("overwrite").text(path)
+    numbered = text_io.line_numbers(text_io.placed_lines(spark, path), [], "line_no")
+    return numbered.select((F.col("line_no") + 1).alias("line_no"), F.col("value").alias("line"))
+
+
+def title_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages related to each page: those that the index finds under the words of its title, best first."""
+    corpus = load_corpus(spark, tables_dir)
+    index = _stored_index(spark, tables_dir, corpus, "inverted_index_of_titles")
+    titles = corpus.docs.select(F.col("doc_id").alias("query_id"), F.col("title").alias("text"))
+    return tx.search(index, titles, own=False).withColumnRenamed("query_id", "doc_id")
+
+
 def inverted_index_case_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index variant that sums tf per (document, word) after stopping."""
     c = load_corpus(spark, tables_dir)

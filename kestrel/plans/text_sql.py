@@ -95,6 +95,37 @@ SELECT word, CAST(rank AS INTEGER) AS rank, doc_id, term, tf, score FROM (
   FROM kept k JOIN wdf w USING (word)) WHERE rank <= 20
 """
 
+# The 20 postings of each word, as both of the queries below use them.
+INDEX = DOCUMENTS + """
+, idx AS (
+  SELECT word, rank, doc_id, score FROM (
+    SELECT k.word, k.doc_id, k.tf * w.idf AS score,
+           row_number() OVER (PARTITION BY k.word ORDER BY k.tf DESC, k.doc_id, k.term) AS rank
+    FROM kept k JOIN wdf w USING (word)) WHERE rank <= 20
+)
+"""
+
+INVERTED_INDEX_TEXT = INDEX + """
+SELECT row_number() OVER (ORDER BY encode(word)) AS line_no, '(' || word || ', [' || entries || '])' AS line FROM (
+  SELECT word, string_agg(
+    '<' || doc_id || ', ' || replace(printf('%.6f', score), '-0.000000', '0.000000') || '>', ', ' ORDER BY rank) AS entries
+  FROM idx GROUP BY word)
+"""
+
+TITLE_SEARCH = INDEX + """
+, title_words AS (
+  SELECT DISTINCT doc_id, lower(term) AS word FROM (
+    SELECT doc_id, unnest(regexp_split_to_array(regexp_replace(title, '[[:punct:]]', '', 'g'), '[ \\t\\n\\r\\f]+')) AS term
+    FROM docs) WHERE length(term) >= 4
+), found AS (
+  SELECT t.doc_id, i.doc_id AS found_doc_id, sum(score) AS score
+  FROM title_words t JOIN idx i USING (word) WHERE t.doc_id <> i.doc_id GROUP BY ALL
+)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 6) DESC, found_doc_id) AS INTEGER) AS rank,
+       found_doc_id, score
+FROM found
+"""
+
 DOCUMENT_LENGTH_STATS = DOCUMENTS + """
 SELECT doc_id, CAST(length(text) AS BIGINT) AS chars, CAST(len(terms) AS BIGINT) AS terms,
        CAST(len(list_distinct(terms)) AS BIGINT) AS distinct_terms,

@@ -3,7 +3,7 @@ and cluster labels. Readers take a fixed schema and fail on a bad line."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,20 @@ def placed_lines(spark: SparkSession, path: str, line_sep: str | None = None) ->
     return kept.withColumn("place", F.monotonically_increasing_id())
 
 
+def line_numbers(lines: DataFrame, within: list[str], name: str) -> DataFrame:
+    """Add ``name`` to lines of ``placed_lines``: their number from 0 on within equal ``within``, files in path order.
+
+    Each piece of a file knows the order of its own lines. Only the number of lines of each piece, one row each,
+    meets in a window and is joined to shift them.
+    """
+    pieces = lines.groupBy(*within, "file", "piece").agg(F.count(F.lit(1)).alias("_n"), F.min("place").alias("_first"))
+    earlier = Window.partitionBy(*within).orderBy("file", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = pieces.select(
+        "file", "piece", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")
+    )
+    return lines.join(shifts, ["file", "piece"]).withColumn(name, F.col("place") + F.col("_shift")).drop("_shift")
+
+
 def kv_text_sink(df: DataFrame, path: str, sep: str = "\t", order_by: list[str] | None = None) -> None:
     """Write each row as its columns joined by ``sep``, no header. A null is an empty field.
 
@@ -77,6 +91,16 @@ def index_text_sink(index: DataFrame, path: str) -> None:
     index.orderBy("word").select(line.alias("value")).write.mode("overwrite").text(path)
 
 
+def index_lines(index: DataFrame) -> DataFrame:
+    """``line``: ``(word, [<doc_id, score>, <doc_id, score>])`` for each word, scores with six places, in word order."""
+    def entry(posting):
+        score = F.format_string("%.6f", posting["score"])
+        return F.concat(F.lit("<"), posting["doc_id"], F.lit(", "), F.when(score == "-0.000000", "0.000000").otherwise(score), F.lit(">"))
+
+    entries = F.array_join(F.transform("postings", entry), ", ")
+    return index.orderBy("word").select(F.concat(F.lit("("), "word", F.lit(", ["), entries, F.lit("])")).alias("line"))
+
+
 def cluster_labels_sink(assignments: DataFrame, path: str) -> None:
     """Write one cluster id per line, in ``point_id`` order."""
     assignments.orderBy("point_id").select(

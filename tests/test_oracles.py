@@ -28,6 +28,8 @@ CASES = [
     (text.stop_terms, text_sql.STOP_TERMS),
     (text.word_document_frequency, text_sql.WORD_DOCUMENT_FREQUENCY),
     (text.top_postings_per_word, text_sql.TOP_POSTINGS_PER_WORD),
+    (text.inverted_index_text, text_sql.INVERTED_INDEX_TEXT),
+    (text.title_search, text_sql.TITLE_SEARCH),
     (text.document_length_stats, text_sql.DOCUMENT_LENGTH_STATS),
     (links.pages_latest, links_sql.PAGES_LATEST),
     (links.extract_links, links_sql.EXTRACT_LINKS),

@@ -2,13 +2,15 @@
 
 import datetime
 import math
+import random
 import xml.etree.ElementTree as ET
 
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.functions.text import count_substrings
 from kestrel.operators import text as tx
-from kestrel.sources import wiki_xml
+from kestrel.sources import text_io, wiki_xml
 
 DUMP = """<mediawiki>
   <siteinfo><sitename>x</sitename></siteinfo>
@@ -153,3 +155,33 @@ def test_top_terms_ties_by_term(spark, k):
     tf = spark.createDataFrame([(1, "bbbb", 2), (1, "aaaa", 2), (2, "cccc", 1)], "doc_id long, term string, tf long")
     top = tx.top_terms(tx.corpus_term_frequency(tf), k).collect()
     assert [r.term for r in top] == ["aaaa", "bbbb", "cccc"][:k]
+
+
+def test_substring_counts_equal_a_search_for_each_term():
+    mixed = random.Random(8)
+    for _ in range(300):
+        text = "".join(mixed.choices("aab\u0431 ,\n", k=60))
+        terms = list({t for t in ("".join(mixed.choices("aab\u0431", k=mixed.randint(1, 4))) for _ in range(12))})
+        assert count_substrings(text, terms) == [max(1, text.count(t)) for t in terms]
+    assert count_substrings("x", []) == []
+
+
+def test_search_ranks_by_the_sum_of_scores(spark):
+    index = spark.createDataFrame(
+        [("alpha", [(1, 2.0), (2, 1.0), (2, 1.5)]), ("beta", [(3, 2.5), (1, -0.5)])],
+        "word string, postings array<struct<doc_id:long, score:double>>",
+    )
+    queries = spark.createDataFrame(
+        [(1, "Alpha, alpha be-ta"), (9, "ALPHA"), (8, "unknown"), (7, None)], "query_id long, text string"
+    )
+    found = sorted(tuple(r) for r in tx.search(index, queries).collect())
+    assert found == [(1, 1, 2, 2.5), (1, 2, 3, 2.5), (1, 3, 1, 1.5), (9, 1, 2, 2.5), (9, 2, 1, 2.0)]
+    assert tx.search(index, queries, own=False).where("query_id = found_doc_id").count() == 0
+
+
+def test_index_lines(spark):
+    index = spark.createDataFrame(
+        [("\u0431eta", [(5, -1e-9), (6, 12345678.25)]), ("alpha", [(7, 1 / 3)])], "word string, postings array<struct<doc_id:long, score:double>>"
+    )
+    lines = [r.line for r in text_io.index_lines(index).collect()]
+    assert lines == ["(alpha, [<7, 0.333333>])", "(\u0431eta, [<5, 0.000000>, <6, 12345678.250000>])"]
