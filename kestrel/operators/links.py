@@ -11,18 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import number_rows
-from kestrel.session import materialize
+from kestrel.session import fresh_path, stored
 
 # A zero-width lookahead captures the value, so an href= inside a value is
 # still found as its own occurrence.
 LINK_PATTERN = 'href="(?=(http[^"]*)")'
 
 
+def page_links(fetches: DataFrame) -> DataFrame:
+    """``(url, status, is_live, links)`` of each url's latest fetch; ``links`` holds its link values in order.
+
+    Links are taken from every fetch where it is read, so page bodies are never shuffled.
+    """
+    links = F.regexp_extract_all(F.col("html"), F.lit(LINK_PATTERN), 1)
+    found = F.when((F.col("status") == 200) & F.col("html").isNotNull(), links)
+    latest = fetches.select("url", "fetched_at", "fetch_id", "status", found.alias("links")).groupBy("url").agg(
+        F.max_by(F.struct("status", "links"), F.struct("fetched_at", "fetch_id")).alias("l")
+    )
+    return latest.select("url", "l.status", F.col("l.links").isNotNull().alias("is_live"), "l.links")
+
+
 def extract_links(pages: DataFrame) -> DataFrame:
-    """``(src_url, link_no, dst_url)``: every link of every page, numbered from 0."""
-    return pages.select(
-        F.col("url").alias("src_url"),
-        F.posexplode(F.regexp_extract_all(F.col("html"), F.lit(LINK_PATTERN), 1)).alias("link_no", "dst_url"),
+    """``(src_url, link_no, dst_url)``: every link of the live pages of ``page_links``, numbered from 0."""
+    return pages.where("is_live").select(
+        F.col("url").alias("src_url"), F.posexplode("links").alias("link_no", "dst_url")
     ).withColumn("link_no", F.col("link_no").cast("int"))
 
 
@@ -76,36 +88,44 @@ def link_depths(pairs: DataFrame, pages: DataFrame, seeds: DataFrame) -> DataFra
 
     ``seeds`` holds ``seed_id, seed_url, max_depth``. The seed has depth 0; a
     live target of a page at depth d gets depth d+1 unless it has a smaller
-    one, up to ``max_depth``. Dead targets are never reached. All seeds advance
-    together, one join per level; the frontier and the visited set are
-    checkpointed at every level.
+    one, up to ``max_depth``. Dead targets are never reached.
+
+    All seeds advance together. Each has a bit in a mask of 64, so a page that many of them reach at one depth is one
+    row there. Each level is a table of its own and never written again. Of the earlier levels, only the rows of pages that the
+    new level reaches again are shuffled.
     """
+    spark = pages.sparkSession
     live = pages.where("is_live").select("url")
-    edges = pairs.join(live.select(F.col("url").alias("dst_url")), "dst_url", "left_semi").select(
+    edges = stored(pairs.join(live.withColumnRenamed("url", "dst_url"), "dst_url", "left_semi").select(
         F.col("src_url").alias("src"), F.col("dst_url").alias("dst")
-    ).distinct()
-    edges = materialize(edges)
-    start = seeds.join(live, seeds.seed_url == live.url).select(
-        "seed_id", "url", F.lit(0).alias("depth"), "max_depth"
-    )
-    frontier = materialize(start)
-    visited = frontier
-    limit = seeds.agg(F.max("max_depth")).first()[0] or 0
-    depth = 0
-    while depth < limit:
-        step = (
-            frontier.where(F.col("depth") < F.col("max_depth"))
-            .join(edges, frontier.url == edges.src)
-            .select("seed_id", F.col("dst").alias("url"), (F.col("depth") + 1).alias("depth"), "max_depth")
-            .dropDuplicates(["seed_id", "url"])
-            .join(visited.select("seed_id", "url"), ["seed_id", "url"], "left_anti")
-        )
-        frontier = materialize(step)
+    ), "link_edges")
+    numbered = seeds.select("seed_id", "seed_url", "max_depth", F.monotonically_increasing_id().alias("number"))
+    bits = stored(numbered.select(
+        "seed_id", F.col("seed_url").alias("url"), "max_depth", F.floor(F.col("number") / 64).alias("mask"),
+        F.expr("shiftleft(1L, CAST(number % 64 AS INT))").alias("bit"),
+    ), "link_seeds")
+    root = fresh_path(spark, "link_levels")
+    start = bits.where("max_depth >= 0").join(live, "url", "left_semi")
+    level = start.groupBy("url", "mask").agg(F.bit_or("bit").alias("bits"))
+    paths: list[str] = []
+    while True:
+        paths.append(f"{root}/depth={len(paths)}")
+        level.write.parquet(paths[-1])
+        frontier = spark.read.schema(level.schema).parquet(paths[-1])
         if frontier.isEmpty():
             break
-        visited = materialize(visited.unionByName(frontier))
-        depth += 1
-    return visited.select("seed_id", "url", "depth")
+        going = bits.where(F.col("max_depth") >= len(paths)).groupBy("mask").agg(F.bit_or("bit").alias("going"))
+        reached = (
+            frontier.join(going, "mask").withColumn("bits", F.col("bits").bitwiseAND(F.col("going"))).where("bits <> 0")
+            .join(edges, F.col("url") == F.col("src"))
+            .groupBy(F.col("dst").alias("url"), "mask").agg(F.bit_or("bits").alias("bits"))
+        )
+        earlier = spark.read.schema(level.schema).parquet(*paths).join(reached.select("url", "mask"), ["url", "mask"])
+        known = earlier.groupBy("url", "mask").agg(F.bit_or("bits").alias("known"))
+        fresh = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("long"))))
+        level = reached.join(known, ["url", "mask"], "left").select("url", "mask", fresh.alias("bits")).where("bits <> 0")
+    levels = spark.read.schema("url string, mask bigint, bits bigint, depth int").option("basePath", root).parquet(*paths)
+    return levels.join(bits.drop("url"), "mask").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("seed_id", "url", "depth")
 
 
 def link_reach(pairs: DataFrame, pages: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import graph
 from kestrel.operators import links as lk
-from kestrel.session import materialize, output_path, read_table
+from kestrel.session import output_path, read_table, stored
 from kestrel.sources import crawl
 from kestrel.sources.versioned_table import VersionedTable
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(crawl.latest_pages(read_table(spark, tables_dir, "crawl_pages")))
+    """The links of every url's latest fetch, as a table without page bodies."""
+    return stored(lk.page_links(read_table(spark, tables_dir, "crawl_pages")), "page_links")
 
 
 def _pairs(pages: DataFrame) -> DataFrame:
-    return materialize(lk.link_pairs(lk.extract_links(pages.where("is_live"))))
+    return stored(lk.link_pairs(lk.extract_links(pages)), "link_pairs")
 
 
 def pages_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def pages_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every absolute double-quoted link of every live page."""
-    return lk.extract_links(_pages(spark, tables_dir).where("is_live"))
+    return lk.extract_links(_pages(spark, tables_dir))
 
 
 def resolve_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +90,9 @@ def crawl_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pages = _pages(spark, tables_dir)
     seeds = read_table(spark, tables_dir, "crawl_seeds")
-    archive = lk.page_archive(lk.link_reach(_pairs(pages), pages, seeds), pages)
+    reached = stored(lk.link_reach(_pairs(pages), pages, seeds), "link_reach")
+    fetches = read_table(spark, tables_dir, "crawl_pages").join(reached.select("url"), "url", "left_semi")
+    archive = lk.page_archive(reached, crawl.latest_pages(fetches))
     path = output_path(spark, tables_dir, "crawl_archive")
     archive.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "seed_id"

@@ -1,8 +1,10 @@
 """Link extraction, resolution and traversal on a small made-up site."""
 
 import datetime
+import random
 
 from kestrel.operators import links as lk
+from kestrel.session import stored
 from kestrel.sources import crawl
 
 T = datetime.datetime(2026, 1, 1)
@@ -19,7 +21,7 @@ PAGES = [
 def pages(spark):
     rows = [(i, url, T, 200, html) for i, (url, html) in enumerate(PAGES)]
     fetches = spark.createDataFrame(rows, "fetch_id long, url string, fetched_at timestamp, status int, html string")
-    return crawl.latest_pages(fetches)
+    return lk.page_links(fetches)
 
 
 def seeds(spark, max_depth, max_pages):
@@ -67,7 +69,7 @@ def test_overlapping_href_occurrences(spark):
         [(1, "http://s.test", T, 200, '<a href="http://a href="http://b">')],
         "fetch_id long, url string, fetched_at timestamp, status int, html string",
     )
-    got = [r.dst_url for r in lk.extract_links(crawl.latest_pages(fetches)).orderBy("link_no").collect()]
+    got = [r.dst_url for r in lk.extract_links(lk.page_links(fetches)).orderBy("link_no").collect()]
     assert got == ["http://a href=", "http://b"]
 
 
@@ -93,3 +95,34 @@ def test_pages_table_upserts_by_url(spark, tmp_path):
     # an older log applied afterwards cannot roll a page back
     spark.createDataFrame(first, schema).write.mode("overwrite").parquet(log)
     assert current() == grown
+
+
+def test_reach_equals_a_search_from_each_seed(spark):
+    """More seeds than one mask has bits, with their own limits, on a made-up graph with dead targets and loops."""
+    mixed = random.Random(6)
+    links = {i: sorted({mixed.randrange(70) for _ in range(mixed.randrange(4))}) for i in range(60)}
+    fetches = spark.createDataFrame(
+        [(i, f"http://{i}", T, 200, "".join(f'<a href="http://{j}">' for j in found)) for i, found in links.items()],
+        "fetch_id long, url string, fetched_at timestamp, status int, html string",
+    )
+    starts = [(i, mixed.randrange(65), mixed.choice([0, 1, 3, 50])) for i in range(150)]
+    want = set()
+    for seed_id, start, limit in starts:
+        depths, queue = ({start: 0}, [start]) if start in links else ({}, [])
+        for node in queue:
+            for target in links[node]:
+                if target in links and target not in depths and depths[node] < limit:
+                    depths[target] = depths[node] + 1
+                    queue.append(target)
+        want |= {(seed_id, f"http://{node}", depth) for node, depth in depths.items()}
+    table = spark.createDataFrame([(i, f"http://{s}", limit) for i, s, limit in starts], "seed_id long, seed_url string, max_depth int")
+    p = stored(lk.page_links(fetches), "test_links")
+    found = lk.link_depths(lk.link_pairs(lk.extract_links(p)), p, table.coalesce(1)).collect()
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_steps_over_urls_read_no_links(spark, odd, capsys):
+    p = stored(lk.page_links(spark.read.parquet(f"{odd}/crawl_pages.parquet")), "test_links")
+    lk.link_degrees(stored(lk.link_pairs(lk.extract_links(p)), "test_pairs"), p).explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<url:string,is_live:boolean>" in plan and "links:" not in plan and "html" not in plan
