@@ -7,7 +7,7 @@ followed by a value up to the next ``"`` that starts with ``http``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import number_rows
@@ -91,8 +91,9 @@ def link_depths(pairs: DataFrame, pages: DataFrame, seeds: DataFrame) -> DataFra
     one, up to ``max_depth``. Dead targets are never reached.
 
     All seeds advance together. Each has a bit in a mask of 64, so a page that many of them reach at one depth is one
-    row there. Each level is a table of its own and never written again. Of the earlier levels, only the rows of pages that the
-    new level reaches again are shuffled.
+    row there. Each level is a table of its own, in which a page has the bits of the seeds that reach it there first, and is
+    never written again. Earlier levels are only looked up for the pages just reached; where they are large, Spark filters
+    them by those pages before it shuffles them.
     """
     spark = pages.sparkSession
     live = pages.where("is_live").select("url")
@@ -110,20 +111,23 @@ def link_depths(pairs: DataFrame, pages: DataFrame, seeds: DataFrame) -> DataFra
     paths: list[str] = []
     while True:
         paths.append(f"{root}/depth={len(paths)}")
-        level.write.parquet(paths[-1])
-        frontier = spark.read.schema(level.schema).parquet(paths[-1])
-        if frontier.isEmpty():
+        written = Observation()
+        level.observe(written, F.count(F.lit(1)).alias("pages")).write.parquet(paths[-1])
+        if not written.get["pages"]:
             break
+        frontier = spark.read.schema(level.schema).parquet(paths[-1])
         going = bits.where(F.col("max_depth") >= len(paths)).groupBy("mask").agg(F.bit_or("bit").alias("going"))
         reached = (
             frontier.join(going, "mask").withColumn("bits", F.col("bits").bitwiseAND(F.col("going"))).where("bits <> 0")
             .join(edges, F.col("url") == F.col("src"))
             .groupBy(F.col("dst").alias("url"), "mask").agg(F.bit_or("bits").alias("bits"))
         )
-        earlier = spark.read.schema(level.schema).parquet(*paths).join(reached.select("url", "mask"), ["url", "mask"])
-        known = earlier.groupBy("url", "mask").agg(F.bit_or("bits").alias("known"))
-        fresh = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("long"))))
-        level = reached.join(known, ["url", "mask"], "left").select("url", "mask", fresh.alias("bits")).where("bits <> 0")
+        earlier = spark.read.schema(level.schema).parquet(*paths).withColumnRenamed("bits", "known")
+        known = F.coalesce(F.bit_or("known"), F.lit(0).cast("long"))
+        level = (
+            reached.join(earlier, ["url", "mask"], "left").groupBy("url", "mask", "bits").agg(known.alias("known"))
+            .select("url", "mask", F.col("bits").bitwiseAND(F.bitwise_not("known")).alias("bits")).where("bits <> 0")
+        )
     levels = spark.read.schema("url string, mask bigint, bits bigint, depth int").option("basePath", root).parquet(*paths)
     return levels.join(bits.drop("url"), "mask").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("seed_id", "url", "depth")
 

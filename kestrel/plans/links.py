@@ -97,7 +97,6 @@ def crawl_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "seed_id"
     ).parquet(path)
-    stored = spark.read.schema(archive.schema).parquet(path)
-    return stored.select(
+    return spark.read.schema(archive.schema).parquet(path).select(
         F.col("seed_id").cast("long").alias("seed_id"), "seq", "file_name", "url", "depth", "html"
     )
