@@ -27,6 +27,9 @@ SHARD_TURNS = 1 << 18
 #: Places of the parentheses that one stored minimum covers.
 STEP = 32
 
+#: Parts that the nodes waiting for one parent are split into.
+SLICES = 64
+
 #: Bytes that stand for a turn.
 DIGEST = 16
 
@@ -295,8 +298,12 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
         late = late.union(more)
     late = late.where("node is not null").select("node.*").join(ends, "key", "left")
     late = late.withColumn("ends_sha256", F.coalesce("ends", "ends_sha256")).drop("ends")
-    names = late.select(F.col("key").alias("parent_key"), F.col("conv_id").alias("parent"))
+    # Very many nodes can wait for one parent, so they are dealt to slices, each with a copy of the few parents.
+    names = late.select(
+        F.col("key").alias("parent_key"), F.col("conv_id").alias("parent"), F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice")
+    )
     nodes = rounds[0].where("node is not null").select("node.*").unionByName(late).drop("key")
-    waiting = nodes.where("parent_key is not null").join(names, "parent_key").withColumn("parent_conv_id", F.col("parent"))
+    waiting = nodes.where("parent_key is not null").withColumn("slice", F.pmod(F.hash("conv_id", "depth"), F.lit(SLICES)))
+    waiting = waiting.join(names, ["parent_key", "slice"]).withColumn("parent_conv_id", F.col("parent"))
     columns = [f.name for f in NODE][:8]
     return nodes.where("parent_key is null").select(columns).union(waiting.select(columns))
