@@ -35,6 +35,11 @@ def staged(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def renamed(df: DataFrame, *used: str) -> DataFrame:
+    """``df`` with every column but ``used`` renamed by its place, so that no name clashes with those of the work on it."""
+    return df.toDF(*[c if c in used else f"column {i}" for i, c in enumerate(df.columns)])
+
+
 def free_shuffles(spark) -> None:
     """Let Spark delete the shuffle files of finished stages now.
 

@@ -4,6 +4,10 @@ An exact set-similarity join. The distinct words of a line are put in order of r
 with a Jaccard similarity of the threshold or more then share a word in the first few places, so
 lines meet only on those (prefix filter), if the words left (positional filter) and the sizes (length
 filter) still allow the similarity. It is then computed in full.
+
+Words are compared by codes of 32 bits to keep the join small. Lines that differ only in words with equal codes are told
+apart by a hash of 64 bits. In other pairs, a code shared by chance (once in some ten million pairs of lines) can
+count as one more shared word.
 """
 
 from __future__ import annotations
@@ -13,22 +17,27 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import SPACE, free_shuffles, staged
+from kestrel.llm.common import SPACE, free_shuffles, renamed, staged
 from kestrel.session import read_table, remove_own_path
 
 #: Words are counted in this many buckets, a table of fixed size whatever the vocabulary.
 BUCKETS = 1 << 16
 
 
-def word_codes(line: Column) -> Column:
-    """32-bit codes of the distinct words of a line."""
-    return F.array_remove(F.array_distinct(F.transform(F.split(line, SPACE), lambda w: F.hash(w))), F.hash(F.lit("")))
+def word_hashes(line: Column) -> Column:
+    """64-bit hashes of the distinct words of a line."""
+    return F.array_remove(F.array_distinct(F.transform(F.split(line, SPACE), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
+
+
+def short_code(word_hash: Column) -> Column:
+    """The 32 bits that stand for a word where lines are joined."""
+    return F.shiftright(word_hash, 32).cast("int")
 
 
 def rarity(docs: DataFrame) -> Column:
     """Array with the class of each word bucket, the binary digits of its count, shifted past the codes."""
     words = docs.select(F.explode(F.split("text", SPACE)).alias("word"))
-    counts = words.groupBy(F.hash("word").bitwiseAND(BUCKETS - 1).alias("bucket")).count()
+    counts = words.groupBy(short_code(F.xxhash64("word")).bitwiseAND(BUCKETS - 1).alias("bucket")).count()
     classes = [0] * BUCKETS
     for bucket, count in counts.collect():
         classes[bucket] = count.bit_length() << 33
@@ -47,16 +56,17 @@ def least_shared(size: Column, percent: int) -> Column:
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """``(id, doc_id, line_no, n, sketch, codes)``: the first line with each set of words.
+    """``(id, doc_id, line_no, n, sketch, codes, words)``: the first line with each set of words, whose hash is ``words``.
 
     Bit ``b`` of the sketch is the parity of the codes that fall on it, so two sets differ in at least
     as many words as their sketches do in bits.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    codes = by_rarity(word_codes(F.col("line")), rarity(docs))
-    ordered = lines.select("doc_id", "line_no", codes.alias("codes"))
+    hashed = lines.select("doc_id", "line_no", word_hashes(F.col("line")).alias("hashes"))
+    codes = by_rarity(F.transform("hashes", short_code), rarity(docs))
+    ordered = hashed.select("doc_id", "line_no", codes.alias("codes"), F.xxhash64(F.sort_array("hashes")).alias("words"))
     same = Window.partitionBy("words").orderBy("doc_id", "line_no")
-    first = ordered.withColumn("words", F.xxhash64("codes")).withColumn("place", F.row_number().over(same))
+    first = ordered.withColumn("place", F.row_number().over(same))
     # Lines without words are dropped last: an earlier filter would compute the codes twice.
     first = first.where((F.col("place") == 1) & (F.size("codes") > 0))
     parity = F.aggregate(
@@ -64,7 +74,7 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
         lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(63))),
     )
     return first.select(
-        F.monotonically_increasing_id().alias("id"), "doc_id", "line_no", F.size("codes").alias("n"), parity.alias("sketch"), "codes"
+        F.monotonically_increasing_id().alias("id"), "doc_id", "line_no", F.size("codes").alias("n"), parity.alias("sketch"), "codes", "words"
     )
 
 
@@ -86,14 +96,17 @@ def later_of(pairs: DataFrame, lines: DataFrame, percent: int, made: list[str])
     pairs = staged(pairs.distinct(), "line-pairs", made)
     free_shuffles(lines.sparkSession)
     ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    met = staged(lines.select("id", "doc_id", "line_no", "codes").join(ids, "id", "left_semi"), "paired-lines", made)
+    met = staged(lines.select("id", "doc_id", "line_no", "codes", "words").join(ids, "id", "left_semi"), "paired-lines", made)
     free_shuffles(lines.sparkSession)
     x, y = (
-        met.select(F.col("id").alias(k), F.struct("doc_id", "line_no").alias(f"at_{k}"), F.col("codes").alias(f"codes_{k}"))
+        met.select(F.col("id").alias(k), F.struct("doc_id", "line_no").alias(f"at_{k}"), F.col("codes").alias(f"codes_{k}"), F.col("words").alias(f"words_{k}"))
         for k in "xy"
     )
     shared = F.size(F.array_intersect("codes_x", "codes_y"))
-    similar = shared >= least_shared(F.size("codes_x") + F.size("codes_y"), percent)
+    size = F.size("codes_x") + F.size("codes_y")
+    # Lines with equal codes but other words differ in a word whose code is shared by chance.
+    chance = ((2 * shared == size) & (F.col("words_x") != F.col("words_y"))).cast("int")
+    similar = shared - chance >= least_shared(size, percent)
     later = F.when(F.col("at_x") > F.col("at_y"), F.col("x")).otherwise(F.col("y"))
     return pairs.join(x, "x").join(y, "y").where(similar).select(later.alias("id")).distinct()
 
@@ -158,7 +171,7 @@ def drop_matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     an id, or have none, count as one document: equal rows keep the same lines.
     """
     kept = unmatched_lines(docs, percent).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_kept"))
-    joined = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    joined = renamed(docs, "doc_id", "text").join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     lines = F.split("text", "\n")
     gone = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("_kept", F.array().cast("array<int>")))
     wordless = "\\A[ \\t\\x0B\\f\\r]*\\z"
@@ -170,7 +183,7 @@ def drop_matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         ),
         0,
     )
-    return joined.withColumn("text", text).select(*docs.columns)
+    return joined.withColumn("text", text).drop("_id", "_kept").toDF(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import text_blocks
+from kestrel.llm.common import renamed, text_blocks
 from kestrel.session import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -172,7 +172,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> Data
     Null and empty texts have no words and go. Repeated rows are judged alike.
     """
     cutoffs = choose_cutoffs(docs, labels, stratum)
-    return with_counts(docs, docs.columns).where(passes(cutoffs, stratum)).drop("_counts")
+    rows = renamed(docs, "doc_id", "text", stratum)
+    return with_counts(rows, rows.columns).where(passes(cutoffs, stratum)).drop("_counts").toDF(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import free_shuffles, staged, text_blocks
+from kestrel.llm.common import free_shuffles, renamed, staged, text_blocks
 from kestrel.operators.graph import connected_components
 from kestrel.session import read_table
 
@@ -182,7 +182,8 @@ def keep_first(docs: DataFrame, size: int = 3, radius: int = 2) -> DataFrame:
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), size, radius)
     first = groups.select(F.col("component_id").alias("_first")).distinct()
-    return docs.withColumn("_first", key).join(first, "_first", "left_semi").dropDuplicates(["_first", "text"]).drop("_first")
+    rows = renamed(docs, "doc_id", "text").withColumn("_first", key).join(first, "_first", "left_semi")
+    return rows.dropDuplicates(["_first", "text"]).drop("_first").toDF(*docs.columns)
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

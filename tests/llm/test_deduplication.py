@@ -3,8 +3,9 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from kestrel.llm import decontamination, line_dedup, repeated_passages, simhash
+from kestrel.llm import decontamination, line_dedup, quality_rules, repeated_passages, simhash
 
 
 def words(text):
@@ -88,3 +89,26 @@ def test_empty_tables(spark, docs):
     assert repeated_passages.drop_repeated(none).count() == 0
     assert simhash.near_duplicates(none).count() == 0
     assert decontamination.contained_items(docs, items).count() == 0
+
+
+def test_words_with_equal_short_codes_stay_apart(spark):
+    # The 32-bit codes of each pair of these words are equal.
+    for one, other in [("word6856", "word12651"), ("word50022", "word129536")]:
+        codes = spark.createDataFrame([(one,), (other,)], "w string").select(line_dedup.short_code(F.xxhash64("w"))).collect()
+        assert codes[0] == codes[1]
+        rows = [(1, one), (2, other), (3, f"a b c {one}"), (4, f"a b c {other}"), (5, other)]
+        got = line_dedup.drop_matching_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.doc_id: r.text for r in got} == {1: one, 2: other, 3: rows[2][1], 4: rows[3][1], 5: ""}
+
+
+def test_stages_keep_columns_with_any_name(docs, spark):
+    names = ["_id", "_kept", "_first", "_counts", "_leak", "a.b", "codes"]
+    odd = docs.select("doc_id", "text", "lang", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, "no such item in any text")], "item_id long, text string")
+    for kept in (
+        line_dedup.drop_matching_lines(odd), quality_rules.keep_good(odd, labels), simhash.keep_first(odd),
+        decontamination.without_items(odd, items),
+    ):
+        rows = kept.collect()
+        assert kept.columns == odd.columns and rows and all(row[3:] == tuple(range(len(names))) for row in rows)
