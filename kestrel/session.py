@@ -65,6 +65,11 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created under the checkpoint folder, and nothing else."""
     root = checkpoint_root(spark)

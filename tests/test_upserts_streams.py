@@ -1,6 +1,7 @@
 """Daily merges and streaming jobs: re-application, restart and equality with batch."""
 
 import datetime
+import glob
 import os
 import uuid
 
@@ -10,7 +11,6 @@ from kestrel.operators import followers as fo
 from kestrel.plans import upserts
 from kestrel.session import work_path
 from kestrel.sources import follow_log
-from kestrel.sources.versioned_table import VersionedTable
 from kestrel.streaming import jobs
 
 T0 = datetime.datetime(2026, 1, 1)
@@ -37,14 +37,54 @@ def test_follower_upsert_equals_batch_and_reapply_is_noop(spark, tmp_path):
     got = upserts.follower_counts_upsert(spark, str(tables), root)
     want = fo.follower_counts(follow_log.follow_edges(lines))
     assert sorted((r.user_id, r.followers) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
-    table = VersionedTable(spark, root)
-    assert table.applied_batches() == ["2026-01-01", "2026-01-02", "2026-01-03", "2026-01-04"]
-    version = table.version()
+    applied = spark.read.parquet(f"{root}/applied")
+    assert sorted(str(r.day) for r in applied.collect()) == ["2026-01-01", "2026-01-02", "2026-01-03", "2026-01-04"]
+    files = bucket_files(root)
     again = upserts.follower_counts_upsert(spark, str(tables), root)
-    assert VersionedTable(spark, root).version() == version
+    assert bucket_files(root) == files
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in got.collect())
 
 
+def bucket_files(root):
+    found = glob.glob(f"{root.replace('file:', '')}/tables/*/bucket=*/*.parquet")
+    return {(path.split("/")[-3], path.split("/")[-2]): path for path in found}
+
+
+def test_a_day_rewrites_only_its_buckets(spark, tmp_path):
+    lines = follow_rows(spark)
+    root = work_path(spark, "test-upsert", uuid.uuid4().hex)
+    later = T0 + datetime.timedelta(days=9)
+    one = spark.createDataFrame([(900, "3 5", "f", later, later)], lines.schema)
+    changed = lines.withColumn("line", F.when(F.col("line_no") == 3, "77 1").otherwise(F.col("line")))
+    files = []
+    for name, df in (("a", lines), ("b", lines.union(one)), ("c", changed.union(one))):
+        df.write.parquet(str(tmp_path / name / "follow_lines.parquet"))
+        got = upserts.follower_counts_upsert(spark, str(tmp_path / name), root)
+        want = fo.follower_counts(follow_log.follow_edges(df))
+        assert sorted((r.user_id, r.followers) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+        files.append(bucket_files(root))
+    assert len(files[0]) > 1 and sum(files[0][bucket] != files[1][bucket] for bucket in files[0]) == 1
+    assert len({table for table, _ in files[2]}) == 2  # a changed line, though the number of lines is the same
+
+
+def test_a_day_is_added_once(spark):
+    day = datetime.date(2026, 1, 2)
+    rows = spark.createDataFrame([(0, 7, 2, T0), (0, 8, 1, T0)], "bucket int, user_id long, followers long, last_arrived_at timestamp")
+    none = spark.createDataFrame([], "user_id long, followers long, last_arrived_at timestamp, through date, bucket int")
+    once = upserts.merge_day(none, rows, "user_id", "last_arrived_at", day)
+    twice = upserts.merge_day(once, rows, "user_id", "last_arrived_at", day)
+    next_day = upserts.merge_day(twice, rows.where("user_id = 8"), "user_id", "last_arrived_at", day + datetime.timedelta(days=1))
+    for table, want in ((once, {7: 2, 8: 1}), (twice, {7: 2, 8: 1}), (next_day, {7: 2, 8: 2})):
+        assert {r.user_id: r.followers for r in table.collect()} == want
+
+
+def test_upserts_of_empty_tables(spark, odd, tmp_path):
+    for name in ("follow_lines", "meal_events", "diners"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert upserts.follower_counts_upsert(spark, str(tmp_path)).count() == 0
+    assert upserts.diner_activity_upsert(spark, str(tmp_path)).count() == 0
+
+
 def test_follower_stream_restart(spark, tmp_path):
     lines = follow_rows(spark)
     landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
