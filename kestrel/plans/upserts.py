@@ -23,6 +23,9 @@ from kestrel.functions.parse import utc_day
 from kestrel.session import output_path, path_exists, read_table, stored
 from kestrel.sources import follow_log, meals
 
+#: Source rows for each bucket of a new table, up to one bucket for each shuffle partition.
+BUCKET_ROWS = 1_000_000
+
 APPLIED = "build int, folder string, buckets int, day date, rows long, mark long"
 
 
@@ -61,7 +64,8 @@ def keep_current(
     changed = any(found.get(day) != (r["rows"], r["mark"]) for day, r in applied.items())
     if not applied or changed or (days and days[0] < max(applied)):
         build, days, folder = build + 1, sorted(found), uuid.uuid4().hex
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = min(partitions, 1 + sum(rows for rows, _ in found.values()) // BUCKET_ROWS)
     else:
         folder, buckets = next((r["folder"], r["buckets"]) for r in applied.values())
     table = f"{root}/tables/{folder}"

@@ -50,7 +50,8 @@ def bucket_files(root):
     return {(path.split("/")[-3], path.split("/")[-2]): path for path in found}
 
 
-def test_a_day_rewrites_only_its_buckets(spark, tmp_path):
+def test_a_day_rewrites_only_its_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "BUCKET_ROWS", 20)
     lines = follow_rows(spark)
     root = work_path(spark, "test-upsert", uuid.uuid4().hex)
     later = T0 + datetime.timedelta(days=9)
