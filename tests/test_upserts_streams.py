@@ -2,7 +2,6 @@
 
 import datetime
 import glob
-import os
 import uuid
 
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from kestrel.operators import followers as fo
 from kestrel.plans import upserts
 from kestrel.session import work_path
 from kestrel.sources import follow_log
-from kestrel.streaming import jobs
+from kestrel.streaming import changelog, jobs
 
 T0 = datetime.datetime(2026, 1, 1)
 
@@ -102,7 +101,7 @@ def test_follower_stream_restart(spark, tmp_path):
     got = sorted(tuple(r) for r in jobs.follower_counts_table(spark, table).collect())
     want = sorted(tuple(r) for r in fo.follower_counts(follow_log.follow_edges(lines)).collect())
     assert first > 0 and got == want
-    assert len(os.listdir(table)) >= 2
+    assert len(glob.glob(f"{table}/parts/*/batch_id=*")) >= 2
 
 
 def test_upsert_tables_are_kept_per_source_folder(spark, tmp_path):
@@ -135,3 +134,46 @@ def test_follower_upsert_counts_lines_added_to_an_applied_day(spark, tmp_path):
         got = upserts.follower_counts_upsert(spark, str(tmp_path / name), root)
         want = fo.follower_counts(follow_log.follow_edges(df))
         assert sorted((r.user_id, r.followers) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def deliveries(df, order, landing, parts=5):
+    """Land ``df`` in files of mixed order, each with copies of rows that an earlier file had."""
+    place = F.pmod(F.xxhash64(order), F.lit(parts))
+    for k in (3, 0, 4, 1, 2):
+        df.where((place == k) | (place == 3)).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_streams_fold_their_batches_and_count_late_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_EVERY", 2)
+    rows = [(i, i % 4, None if i % 5 == 0 else i, T0 + datetime.timedelta(days=i % 9)) for i in range(60)]
+    events = spark.createDataFrame(rows, "event_id long, diner_id long, wait_ms long, recorded_at timestamp")
+    landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
+    deliveries(events, "event_id", landing)
+    jobs.diner_activity_stream(spark, landing, events.schema, table, ckpt, files_per_batch=1)
+    got = {r.diner_id: tuple(r)[1:] for r in jobs.diner_activity_table(spark, table, spark.range(5).toDF("diner_id")).collect()}
+    for diner in range(5):
+        waits = [w for _, d, w, _ in rows if d == diner]
+        assert got[diner] == (len(waits), sum(w or 0 for w in waits), waits.count(None))
+    assert len(glob.glob(f"{table}/parts/fold=*")) == 3
+
+
+def test_page_stream_keeps_the_latest_fetch(spark, tmp_path):
+    rows = [(i, f"u{i % 6}", T0 + datetime.timedelta(hours=(i * 7) % 50), 200 if i % 3 else 404, f"<p>{i}</p>" if i % 4 else None) for i in range(40)]
+    fetches = spark.createDataFrame(rows, "fetch_id long, url string, fetched_at timestamp, status int, html string")
+    landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
+    deliveries(fetches, "fetch_id", landing)
+    jobs.pages_latest_stream(spark, landing, fetches.schema, table, ckpt, files_per_batch=2)
+    want = []
+    for url in {r[1] for r in rows}:
+        mine = [r for r in rows if r[1] == url]
+        i, _, at, status, html = max(mine, key=lambda r: (r[2], r[0]))
+        want.append((url, i, at, status, html, len(mine), status == 200 and html is not None))
+    assert sorted(tuple(r) for r in jobs.pages_table(spark, table).collect()) == sorted(want)
+
+
+def test_a_replayed_batch_counts_once(spark, tmp_path):
+    log = changelog.ChangeLog(spark, str(tmp_path / "t"), lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    rows = spark.createDataFrame([(1, 5, 1, T0), (2, 5, 1, T0), (3, 6, 1, None)], "id long, k long, n long, at timestamp")
+    for batch_id, batch in ((0, rows.where("id < 3")), (1, rows), (1, rows)):
+        log.add(log.unseen(batch, batch_id, "id", "at").select("k", "n"), batch_id)
+    assert {r.k: r.n for r in log.current().collect()} == {5: 2, 6: 1}
