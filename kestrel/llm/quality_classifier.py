@@ -45,21 +45,23 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit(x: np.ndarray, good: np.ndarray, prior: float, hidden: int = 12, steps: int = 500, rate: float = 0.02) -> Network:
-    """Fit to rows ``x``, of which ``good`` marks the trusted ones; all rows count as unlabelled.
+def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int = 12, steps: int = 500, rate: float = 0.02) -> Network:
+    """Fit to rows of trusted texts and of unlabelled ones.
 
-    ``prior`` is the share of good texts among all. Without rows or trusted ones the score is the prior.
+    ``prior`` is the share of good texts among the unlabelled. Without rows of either kind the score is the prior.
     """
     random = np.random.default_rng(7)
-    mean, scale = (x.mean(0), x.std(0) + 1e-6) if len(x) else (np.zeros(FEATURES), np.ones(FEATURES))
+    mean, scale = (unlabelled.mean(0), unlabelled.std(0) + 1e-6) if len(unlabelled) else (np.zeros(FEATURES), np.ones(FEATURES))
     odds = np.log(prior / (1 - prior))
     weights = [random.normal(0, 0.4, (FEATURES, hidden)), np.zeros(hidden), np.zeros(hidden), np.array(odds)]
     net = Network(mean, scale, weights)
-    if not good.any():
+    if not len(good) or not len(unlabelled):
         return net
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
+    x = np.concatenate([good, unlabelled])
     z = (x - mean) / scale
-    share_good, share_all = good / good.sum(), np.full(len(x), 1 / len(x))
+    trusted = np.arange(len(x)) < len(good)
+    share_good, share_all = trusted / len(good), ~trusted / len(unlabelled)
     for step in range(1, steps + 1):
         inner = net.hidden(x)
         odds = np.clip(inner @ weights[2] + weights[3], -30, 30)
@@ -86,21 +88,29 @@ def with_features(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(measured, "doc_id bigint, x array<double>")
 
 
-def train(docs: DataFrame, labels: DataFrame, most_rows: int = 40_000) -> Network:
+def sampled(rows: DataFrame, most_rows: int) -> DataFrame:
+    """About ``most_rows`` of the rows, chosen by a hash of ``doc_id``; all if there are no more."""
+    share = min(1.0, most_rows / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+
+
+def feature_rows(docs: DataFrame) -> np.ndarray:
+    rows = with_features(docs).orderBy("doc_id", "x").select("x").toPandas()
+    return np.array(rows["x"].tolist(), float).reshape(-1, FEATURES)
+
+
+def train(docs: DataFrame, labels: DataFrame, most_trusted: int = 20_000, most_unlabelled: int = 40_000) -> Network:
     """Fit a network to ``docs`` and the labels of some of them.
 
-    The fit uses a sample of about ``most_rows`` documents, chosen by a hash of their id, and all of them if there are fewer.
-    Only labels of good texts are trusted as such; the share of good ones among all labels estimates the prior.
+    The fit uses about ``most_trusted`` of the texts labelled good and about ``most_unlabelled`` of all texts, whose labels are not
+    looked at. So trusted texts stay when the corpus outgrows its labels. The share of good ones among all labels estimates the prior.
     """
-    share = min(1.0, most_rows / max(docs.count(), 1))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
-    marks = labels.where(chosen).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = with_features(docs.where(chosen)).join(marks, "doc_id", "left").orderBy("doc_id").select("x", "quality").toPandas()
-    x = np.array(rows["x"].tolist(), float).reshape(-1, FEATURES)
-    quality = rows["quality"].to_numpy(float, na_value=np.nan)
-    known = ~np.isnan(quality)
-    prior = float((np.nansum(quality) + 1) / (known.sum() + 2))
-    return fit(x, quality == 1, min(max(prior, 0.02), 0.98))
+    marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    n_good, n_known = marks.agg(F.count_if(F.col("quality") == 1), F.count("quality")).first()
+    trusted = sampled(marks.where("quality = 1").select("doc_id"), most_trusted)
+    prior = (n_good + 1) / (n_known + 2)
+    good, unlabelled = feature_rows(docs.join(trusted, "doc_id", "left_semi")), feature_rows(sampled(docs, most_unlabelled))
+    return fit(good, unlabelled, min(max(prior, 0.02), 0.98))
 
 
 def quality_scores(docs: DataFrame, net: Network) -> DataFrame:

@@ -77,11 +77,40 @@ def test_contained_items(spark, docs, texts):
     items = [(1, item), (2, item.upper() + "!"), (3, " ".join(damaged)), (4, "a b"), (5, None), (6, ""), (7, "no such words in any text")]
     items = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.containment for r in decontamination.contained_items(docs, items).collect()}
-    assert found == {(4, 1): 1.0, (4, 2): 1.0, (4, 3): 14 / 16}
+    assert found == {(4, 1): 1.0, (4, 2): 1.0, (4, 3): 14 / 16, (texts.index("a b"), 4): 1.0}
     kept = decontamination.without_items(docs, items)
     assert kept.columns == docs.columns and kept.count() == len(texts) - 1
 
 
+def test_contained_items_against_brute_force(spark):
+    # Made-up texts over few words, so that items of one word and more stand in several of them; half have no id.
+    random = np.random.default_rng(3)
+    texts = [" ".join(random.choice(list("abcdefgh"), size)) for size in random.integers(0, 60, 40)] + ["\u6771\u4eac\u90fd\u306b\u4f4f\u3080\u4eba"]
+    items = [" ".join(random.choice(list("abcdefgh"), size)) for size in random.integers(0, 9, 40)] + [texts[5][:30], "\u90fd\u306b\u4f4f\u3080", "\u4eac\u90fd x"]
+    rows = [(i if i % 2 else None, t) for i, t in enumerate(texts)]
+    wanted = []
+    for doc_id, text in set(rows):
+        words = text.split() if text.isascii() else list(text)
+        for i, item in enumerate(items):
+            parts = item.split() if item.isascii() else list(item.replace(" ", ""))
+            size = min(5, len(parts))
+            cut = [{tuple(w[k:k + size]) for k in range(len(w) - size + 1)} if size else set() for w in (words, parts)]
+            if cut[1] and len(cut[0] & cut[1]) >= 0.8 * len(cut[1]) - 1e-9:
+                wanted.append((doc_id or -1, i, len(cut[1]), len(cut[0] & cut[1])))
+    found = decontamination.contained_items(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    )
+    assert sorted((r.doc_id or -1, r.item_id, r.n_shingles, r.n_found) for r in found.collect()) == sorted(wanted)
+
+
+def test_halves_in_rows_without_ids_are_no_match(spark, texts):
+    words = texts[4].split()[:40]
+    halves = spark.createDataFrame([(None, " ".join(words[:20])), (None, " ".join(words[20:])), (None, " ".join(words))], "doc_id long, text string")
+    items = spark.createDataFrame([(None, " ".join(words))], "item_id long, text string")
+    assert [r.containment for r in decontamination.contained_items(halves, items).collect()] == [1.0]
+    assert decontamination.without_items(halves, items).count() == 2
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -68,6 +68,16 @@ def test_classifier_without_labels(spark, docs):
     assert len(scores) == docs.count() and np.allclose(scores, 0.5)
 
 
+def test_trusted_texts_outlast_a_growing_corpus(spark, tables_dir):
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    # The bound on unlabelled texts leaves 200 of them, hardly any with a label; the trusted ones stay.
+    few = labels.where("doc_id % 4 = 0")
+    net = quality_classifier.train(docs, few, most_unlabelled=200)
+    rows = quality_classifier.quality_scores(docs, net).join(labels.where("doc_id % 4 > 0"), "doc_id").select("score", "quality").toPandas()
+    good, bad = (rows.score[rows.quality == q].to_numpy() for q in (1, 0))
+    assert (good[:, None] > bad[None, :]).mean() > 0.9
+
+
 def test_model_beats_single_words_on_held_out_texts(spark, tables_dir):
     rows = suffix_tree_model.suffix_tree_scores(spark, tables_dir)
     base, model = rows.where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
