@@ -82,3 +82,26 @@ def test_disguised_identifiers(spark):
     rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     found = {r.doc_id: r.spans for r in personal_data.find_identifiers(rows).collect()}
     assert found == dict(enumerate(cases.values()))
+
+
+def test_letters_of_other_widths_and_fonts(spark):
+    # Made-up addresses. Places count code points, also of letters outside the basic plane.
+    for name in ("ｊａｎｅ", "𝐣𝐚𝐧𝐞", "𝚓𝚊𝚗𝚎", "jаne"):
+        text = f"to {name}@example.com now"
+        assert personal_data.disguised(text, personal_data.identifiers(text)) == [("email", 3, 19)]
+
+
+def test_addresses_are_told_from_prose(spark):
+    # Made-up names and sentences. The table itself shows that "cheaper" and "printed" are ordinary, and that "rowan" is a name.
+    names = ["jane", "rowan", "j.doe", "Kim77"]
+    addresses = [f"write {n} {end}" for n in names for end in ("at example.com", "at example dot com", "[at] example [dot] com")] + ["sales at example dot com"]
+    prose = [
+        "us at www.example.com", "it is available at example.com", "we met at noon.then we left", "look at the dot com", "(cheaper at example.com)",
+        "Printed at example.com", "",
+    ]
+    table = ["Rowan came", "Rowan left", "it was cheaper and printed", "cheaper, printed", "rowan wood is cheaper when printed"]
+    rows = spark.createDataFrame(list(enumerate([*addresses, *prose, *table, None])), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_identifiers(rows).collect()}
+    assert len(found) == len(addresses) + len(prose) + len(table) + 1
+    assert [a for i, a in enumerate(addresses) if found[i] != f"email:{6 * a.startswith('write')}:{len(a)}"] == []
+    assert [p for i, p in enumerate(prose, len(addresses)) if found[i]] == []
