@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import text_blocks
+from kestrel.llm.common import staged, text_blocks
 from kestrel.session import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -215,6 +215,7 @@ def with_ordinary_words(docs: DataFrame, least: int = 3) -> DataFrame:
     key = F.xxhash64("doc_id", "text")
     beside = F.concat(*[F.regexp_extract_all("text", F.lit(BARE_ADDRESS), F.lit(group)) for group in (1, 2)])
     asked = docs.where(bare).select(key.alias("row"), F.explode(F.transform(beside, F.lower)).alias("word")).distinct()
+    asked = staged(asked, "words-beside-at")  # Spark then knows its size, and sends it to the texts if it is small
     held = docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(PROSE_WORD), F.lit(1)))).alias("form")).withColumn("word", F.lower("form"))
     common = (
         held.join(asked.select("word").distinct(), "word").groupBy("word")
