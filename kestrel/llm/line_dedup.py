@@ -23,6 +23,9 @@ from kestrel.session import read_table, remove_own_path
 #: Words are counted in this many buckets, a table of fixed size whatever the vocabulary.
 BUCKETS = 1 << 16
 
+#: The order of lines: that of ``doc_id``, nulls first, and of the lines of a document.
+PLACE = ["doc_id", "line_no", "id"]
+
 
 def word_hashes(line: Column) -> Column:
     """64-bit hashes of the distinct words of a line."""
@@ -55,6 +58,11 @@ def least_shared(size: Column, percent: int) -> Column:
     return F.ceil(F.lit(percent) * size / (100 + percent))
 
 
+def early_shared(shared: Column) -> Column:
+    """How many of the words that two lines share are looked for in their first places: one, and one more for every 48."""
+    return F.floor(shared / 48) + 1
+
+
 def distinct_lines(docs: DataFrame) -> DataFrame:
     """``(id, doc_id, line_no, n, sketch, codes, words)``: the first line with each set of words, whose hash is ``words``.
 
@@ -89,17 +97,17 @@ def may_match(a: str, b: str, percent: int) -> Column:
 
 
 def later_of(pairs: DataFrame, lines: DataFrame, percent: int, made: list[str]) -> DataFrame:
-    """``(id)`` of the later line of each pair ``(x, y)`` that is as similar as asked.
+    """``(id)`` of the later line of each distinct pair ``(x, y)`` that is as similar as asked.
 
     The codes of the few lines in a pair are set apart first, so that the others move once at most.
     """
-    pairs = staged(pairs.distinct(), "line-pairs", made)
+    pairs = staged(pairs, "line-pairs", made)
     free_shuffles(lines.sparkSession)
     ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
     met = staged(lines.select("id", "doc_id", "line_no", "codes", "words").join(ids, "id", "left_semi"), "paired-lines", made)
     free_shuffles(lines.sparkSession)
     x, y = (
-        met.select(F.col("id").alias(k), F.struct("doc_id", "line_no").alias(f"at_{k}"), F.col("codes").alias(f"codes_{k}"), F.col("words").alias(f"words_{k}"))
+        met.select(F.col("id").alias(k), F.struct(*PLACE).alias(f"at_{k}"), F.col("codes").alias(f"codes_{k}"), F.col("words").alias(f"words_{k}"))
         for k in "xy"
     )
     shared = F.size(F.array_intersect("codes_x", "codes_y"))
@@ -117,31 +125,40 @@ def near_leaders(lines: DataFrame, percent: int, made: list[str]) -> DataFrame:
     This settles nearly all copies of a much-changed line in one comparison each, so that the join
     that follows doesn't meet every copy with every other.
     """
-    ends = lines.select("id", "doc_id", "line_no", "n", "sketch", F.sort_array("codes").alias("codes"))
+    ends = lines.select(*PLACE, "n", "sketch", F.sort_array("codes").alias("codes"))
     keys = F.array(F.xxhash64(F.slice("codes", 1, 4)), F.xxhash64(F.slice("codes", F.greatest(F.col("n") - 3, F.lit(1)), F.lit(4))))
-    keyed = ends.select("id", "doc_id", "line_no", "n", "sketch", keys.alias("keys")).withColumn("key", F.explode("keys")).drop("keys")
-    first = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "id", "n", "sketch")).alias("first"))
-    first = first.select("key", F.col("first.id").alias("id"), F.col("first.n").alias("n"), F.col("first.sketch").alias("sketch"))
-    pairs = keyed.alias("a").join(first.alias("b"), "key").where((F.col("a.id") != F.col("b.id")) & may_match("a", "b", percent))
-    return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")), lines, percent, made)
+    keyed = ends.select(*PLACE, "n", "sketch", keys.alias("keys")).withColumn("key", F.explode("keys")).drop("keys")
+    same = Window.partitionBy("key").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = keyed.select(
+        F.struct("id", "n", "sketch").alias("a"), F.struct(*[F.first(c).over(same).alias(c) for c in ("id", "n", "sketch")]).alias("b")
+    )
+    pairs = met.where((F.col("a.id") != F.col("b.id")) & may_match("a", "b", percent))
+    return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct(), lines, percent, made)
 
 
 def near_others(lines: DataFrame, settled: DataFrame, percent: int, made: list[str]) -> DataFrame:
-    """Lines similar to any earlier line, but for pairs of ``settled`` ones."""
+    """Lines similar to any earlier line, but for the ``settled`` ones.
+
+    Long lines must share several words in their first places, as one is often shared by chance. Lines that share
+    ``s`` words share ``k`` of them before either has fewer than ``s - k + 1`` words left.
+    """
     n = F.col("n")
-    prefix = F.slice("codes", 1, (n - F.ceil(F.lit(percent) * n / 100) + 1).cast("int"))
-    marked = lines.select("id", "n", "sketch", prefix.alias("prefix")).join(settled.withColumn("done", F.lit(True)), "id", "left")
+    prefix = F.slice("codes", 1, (n - F.ceil(F.lit(percent) * n / 100) + early_shared(n)).cast("int"))
+    marked = lines.select(*PLACE, "n", "sketch", prefix.alias("prefix")).join(settled.withColumn("done", F.lit(True)), "id", "left")
     # Written, so that both sides of the join below share one shuffle.
-    marked = staged(marked.select("id", "n", "sketch", F.col("done").isNull().alias("open"), "prefix"), "line-prefixes", made)
+    marked = staged(marked.select(*PLACE, "n", "sketch", F.col("done").isNull().alias("open"), "prefix"), "line-prefixes", made)
     free_shuffles(lines.sparkSession)
-    words = marked.select("id", "n", "sketch", "open", F.posexplode("prefix").alias("place", "code"))
+    words = marked.select(*PLACE, "n", "sketch", "open", F.posexplode("prefix").alias("place", "code"))
     a, b = words.alias("a"), words.alias("b")
     left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    pairs = a.join(b, F.col("a.code") == F.col("b.code")).where(
-        (F.col("a.id") < F.col("b.id")) & (F.col("a.open") | F.col("b.open")) & may_match("a", "b", percent)
-        & (left >= least_shared(F.col("a.n") + F.col("b.n"), percent))
+    shared = least_shared(F.col("a.n") + F.col("b.n"), percent)
+    # Both sides use the same columns and have no filter of their own, or each would take a shuffle.
+    earlier = (F.col("a.open") | F.col("b.open")) & F.when(F.col("b.open"), F.struct(*[f"a.{c}" for c in PLACE]) < F.struct(*[f"b.{c}" for c in PLACE]))
+    met = a.join(b, F.col("a.code") == F.col("b.code")).where(earlier & may_match("a", "b", percent) & (left > shared - early_shared(shared)))
+    pairs = met.groupBy(F.col("a.id").alias("x"), F.col("b.id").alias("y")).agg(
+        F.count(F.lit(1)).alias("early"), F.first(early_shared(shared)).alias("least")
     )
-    return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")), lines, percent, made)
+    return later_of(pairs.where("early >= least").select("x", "y"), lines, percent, made)
 
 
 def unmatched_lines(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -28,6 +28,17 @@ def test_lines_match_brute_force(docs, texts):
     assert {r.doc_id: r.text for r in got.collect()} == expected
 
 
+def test_long_lines_that_share_words_by_chance_are_not_compared(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    lines = [" ".join(f"w{k}" for k in random.choice(20_000, 150, replace=False)) for _ in range(300)]
+    compared = []
+    later_of = line_dedup.later_of
+    monkeypatch.setattr(line_dedup, "later_of", lambda pairs, *rest: compared.append(pairs.count()) or later_of(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate([*lines, lines[7] + " more"])), "doc_id long, text string")
+    assert line_dedup.unmatched_lines(docs).count() == 300
+    assert sum(compared) < 300
+
+
 def test_passages_match_brute_force(docs, texts):
     length = 35
     count = Counter(tuple(w[k : k + length]) for w in map(words, texts) for k in range(len(w) - length + 1))
