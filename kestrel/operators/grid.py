@@ -6,31 +6,65 @@ The neighbours of (r, c) on a board of side n are the eight cells
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OFFSETS = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1)]
+#: Columns of a board that one word holds; its two other bits hold the columns beside them.
+WORD_COLUMNS = 62
+
+
+def shifted(name: str, bits: Column, by: Column) -> Column:
+    return F.call_function(name, bits, by.cast("int"))
+
+
+def row_words(cells: DataFrame) -> DataFrame:
+    """``(board_id, n, r, part, bits)``: the occupied cells of each row as words.
+
+    Bit ``i + 1`` of a part is its column ``i``. Bit 0 and the bit after the last column are the columns next
+    to the part, round the edge of the board, so a cell at the border of a part goes to two parts.
+    """
+    part, n = F.expr(f"c div {WORD_COLUMNS}"), F.col("n")
+    last = F.expr(f"(n - 1) div {WORD_COLUMNS}")
+    place = F.col("c") - part * WORD_COLUMNS
+    before = F.when(part == 0, last).otherwise(part - 1)
+    after = F.when(part == last, F.lit(0)).otherwise(part + 1)
+    set_bits = F.array(
+        F.struct(part.alias("part"), (place + 1).alias("bit")),
+        F.struct(before.alias("part"), F.when(place == 0, part_width(n, before) + 1).alias("bit")),
+        F.struct(after.cast("long").alias("part"), F.when(place == part_width(n, part) - 1, F.lit(0)).cast("long").alias("bit")),
+    )
+    placed = cells.select("board_id", "n", "r", F.inline(set_bits)).where(F.col("bit").isNotNull())
+    return placed.groupBy("board_id", "n", "r", "part").agg(F.bit_or(shifted("shiftleft", F.lit(1).cast("long"), F.col("bit"))).alias("bits"))
+
+
+def part_width(n: Column, part: Column) -> Column:
+    """Columns in a part of a board of side ``n``."""
+    return F.least(F.lit(WORD_COLUMNS).cast("long"), n - part * WORD_COLUMNS)
 
 
 def grid_neighbor_count(cells: DataFrame) -> DataFrame:
     """``(board_id, r, c, occupied, neighbors)`` for cells occupied or next to one.
 
-    ``cells`` holds distinct valid ``(board_id, r, c, n)``. Each occupied cell
-    sends itself and its eight neighbours one row; grouping by cell counts
-    the occupied neighbours. The key includes the cell, so a large board
-    spreads over all tasks.
+    ``cells`` holds distinct valid ``(board_id, r, c, n)``. They are packed into words of one row's columns. Each word goes
+    to its own row and the two beside it, where the counts are read off three words. So tasks group words, not
+    nine rows for each cell. The key includes the row and the part, so a large board spreads over all tasks.
     """
-    offsets = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr, dc in OFFSETS])
-    spread = cells.select("board_id", "r", "c", "n", F.inline(offsets)).select(
-        "board_id",
-        F.pmod(F.col("r") + F.col("dr"), F.col("n")).alias("r"),
-        F.pmod(F.col("c") + F.col("dc"), F.col("n")).alias("c"),
-        ((F.col("dr") == 0) & (F.col("dc") == 0)).alias("self"),
-    )
-    return spread.groupBy("board_id", "r", "c").agg(
-        F.bool_or("self").alias("occupied"),
-        F.count_if(~F.col("self")).cast("int").alias("neighbors"),
+    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    sent = row_words(cells).select("board_id", "n", "r", "part", "bits", F.explode(offsets).alias("d"))
+    met = sent.groupBy("board_id", "n", F.pmod(F.col("r") + F.col("d"), F.col("n")).alias("r"), "part").agg(
+        *[F.coalesce(F.bit_or(F.when(F.col("d") == d, F.col("bits"))), F.lit(0)).alias(name) for d, name in ((-1, "below"), (0, "own"), (1, "above"))]
     )
+    columns = F.sequence(F.lit(0).cast("long"), part_width(F.col("n"), F.col("part")) - 1)
+    spread = met.select("board_id", "r", "part", "below", "own", "above", F.explode(columns).alias("i"))
+    near = [F.bit_count(shifted("shiftright", F.col(row), F.col("i")).bitwiseAND(7)) for row in ("below", "own", "above")]
+    occupied = shifted("shiftright", F.col("own"), F.col("i") + 1).bitwiseAND(1)
+    return spread.select(
+        "board_id",
+        F.col("r").cast(cells.schema["r"].dataType).alias("r"),
+        (F.col("part") * WORD_COLUMNS + F.col("i")).cast(cells.schema["c"].dataType).alias("c"),
+        (occupied == 1).alias("occupied"),
+        (near[0] + near[1] + near[2] - occupied).cast("int").alias("neighbors"),
+    ).where(F.col("occupied") | (F.col("neighbors") > 0))
 
 
 def neighbor_histogram(counts: DataFrame, boards: DataFrame) -> DataFrame:

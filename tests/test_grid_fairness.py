@@ -1,8 +1,11 @@
 """Neighbour counts on a wrapping grid and fairness of a small event log."""
 
 import datetime
+import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import fairness as fa
 from kestrel.operators import grid
@@ -27,6 +30,22 @@ def test_wrapping_line(spark):
     assert (dens.occupied, dens.invalid) == (3, 1) and dens.density == pytest.approx(3 / 25)
 
 
+def test_counts_match_brute_force_across_words(spark):
+    rnd = random.Random(1)
+    sides = [1, 2, 3, 61, 62, 63, 64, 125]
+    cells = {(n, r, c) for n in sides for r, c in [(0, 0), (0, n - 1), (n - 1, n - 1)]}
+    cells |= {(n, rnd.randrange(n), rnd.randrange(n)) for n in sides for _ in range(n * n // 5)}
+    near = Counter((n, (r + dr) % n, (c + dc) % n) for n, r, c in cells for dr in (-1, 0, 1) for dc in (-1, 0, 1) if dr or dc)
+    df = spark.createDataFrame([(n, r, c, n) for n, r, c in cells], "board_id long, r int, c int, n int")
+    got = {((x.board_id, x.r, x.c), x.occupied, x.neighbors) for x in grid.grid_neighbor_count(df).collect()}
+    assert got == {(cell, cell in cells, near[cell]) for cell in cells | set(near)}
+
+
+def test_full_rows_are_grouped_as_words(spark):
+    cells = spark.range(62 * 62).select(F.lit(1).alias("board_id"), F.expr("int(id div 62) r"), F.expr("int(id % 62) c"), F.lit(62).alias("n"))
+    assert grid.row_words(cells).count() == 62
+
+
 def test_fairness_of_small_log(spark):
     t = datetime.datetime(2026, 1, 1)
     rows = [(i, d, 1, t, w, t) for i, (d, w) in enumerate([(1, 10), (2, 5), (2, 15), (3, 10), (3, 10), (3, 10)])]
