@@ -76,7 +76,7 @@ def neighbor_histogram(counts: DataFrame, boards: DataFrame) -> DataFrame:
     per_k = counts.groupBy("board_id", F.col("neighbors").alias("k")).agg(
         F.count_if("occupied").alias("occ"), F.count_if(~F.col("occupied")).alias("emp")
     )
-    totals = counts.groupBy("board_id").agg(F.count(F.lit(1)).alias("listed"))
+    totals = per_k.groupBy("board_id").agg(F.sum(F.col("occ") + F.col("emp")).alias("listed"))
     grid = boards.select("board_id", "n", F.explode(F.sequence(F.lit(0), F.lit(8))).alias("k"))
     joined = grid.join(per_k, ["board_id", "k"], "left").join(totals, "board_id", "left")
     unlisted = F.col("n").cast("long") * F.col("n") - F.coalesce("listed", F.lit(0))
