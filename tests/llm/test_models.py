@@ -117,3 +117,9 @@ def test_rare_contexts_are_states_whose_shares_add_up(spark):
     shares = (rows.n + 1) / (tree.total + tree.distinct + 1) * back * 10 ** np.array(added)
     assert shares.sum() + back / (tree.total + tree.distinct + 1) == pytest.approx(1, rel=1e-9)
     assert shares[rows.word == "c"].item() > 0.9
+
+
+def test_stored_sequences_come_in_small_rows(spark):
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    sizes = [r.size for r in suffix_tree_model.encoded(texts).select(F.octet_length("words").alias("size")).collect()]
+    assert sum(sizes) == 40 * 20_002 * 8 and max(sizes) < 1 << 20
