@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kestrel.session import fresh_path, materialize, remove_own_path
+from kestrel.session import fresh_path, materialize, remove_own_path, stored
 
 
 def mutual_pairs(edges: DataFrame) -> DataFrame:
@@ -53,44 +53,45 @@ def pagerank(
     step before, which nothing reads any more, is then deleted. The step's L1
     change and dangling mass are observed while it is written, so each step
     is one job.
+
+    The edges are shuffled once, by ``src``, and kept in order; a step moves only ranks and what nodes pass on.
+    Its joins are merge joins: sending the ranks to all tasks would take them through the driver in every step.
     """
     if nodes is None:
         nodes = edges.select(F.col("src").alias("node")).union(
             edges.select(F.col("dst").alias("node"))
         ).distinct()
-    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = (
-        edges.join(out_degree, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # Adaptive execution keeps a partition count that is asked for, so the joins below find the edges in place.
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = edges.select("src", "dst").repartition(partitions, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    out_degree = placed.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = materialize(
-        nodes.join(out_degree.select(F.col("src").alias("node"), F.lit(False).alias("d")), "node", "left")
-        .select("node", F.col("d").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
+    ranks = stored(
+        nodes.join(out_degree.hint("merge"), nodes.node == out_degree.src, "left").select("node", "deg", F.lit(1.0 / n).alias("rank")), "first-ranks"
     )
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    dangling_mass = ranks.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     spark = edges.sparkSession
     steps_root = fresh_path(spark, "pagerank")
     for step in range(max_iter):
         contrib = (
-            ranks.join(weighted, ranks.node == weighted.src)
+            ranks.select("node", (F.col("rank") / F.col("deg")).alias("passed"))
+            .join(placed.hint("merge"), F.col("node") == placed.src)
             .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+            .agg(F.sum("passed").alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new_rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
-        updated = ranks.join(contrib, ranks.node == contrib.dst, "left").select(
-            "node", "dangling", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
+        updated = ranks.join(contrib.hint("merge"), ranks.node == contrib.dst, "left").select(
+            "node", "deg", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
         )
         stats = Observation(f"pagerank-step-{step}")
         path = f"{steps_root}/step={step:05d}"
         updated.observe(
             stats,
             F.sum("delta").alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling"),
+            F.sum(F.when(F.col("deg").isNull(), F.col("rank"))).alias("dangling"),
         ).write.parquet(path)
         ranks = spark.read.parquet(path).drop("delta")
         if step > 0:
@@ -100,7 +101,7 @@ def pagerank(
             break
     else:
         raise RuntimeError(f"ranks still change by {tol} or more after {max_iter} steps")
-    weighted.unpersist()
+    placed.unpersist()
     return ranks.select("node", "rank")
 
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import DataFrameWriter
 
 from kestrel.operators import graph
 
@@ -69,3 +70,15 @@ def test_components_long_path(spark):
     df = spark.createDataFrame(edges, "src long, dst long")
     rows = graph.connected_components(df).collect()
     assert {(r.component_id, r.component_size) for r in rows} == {(0, 201)}
+
+
+def test_pagerank_steps_broadcast_no_table(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(self, path, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    graph.pagerank(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2)], "src long, dst long"), tol=1e-2)
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
