@@ -1,9 +1,9 @@
 """Removal of lines that nearly repeat an earlier line of the corpus.
 
 An exact set-similarity join. The distinct words of a line are put in order of rarity. Two lines
-with a Jaccard similarity of the threshold or more then share a word in the first few places, so
-lines meet only on those (prefix filter), if the words left (positional filter) and the sizes (length
-filter) still allow the similarity. It is then computed in full.
+with a Jaccard similarity of the threshold or more then share two neighbouring words in the first places
+(prefix filter), so lines meet only on those, if their sizes (length filter) and sketches still allow the
+similarity. It is then computed in full. Two words rarely meet by chance, so the lines compared grow with the corpus and not with its square.
 
 Words are compared by codes of 32 bits to keep the join small. Lines that differ only in words with equal codes are told
 apart by a hash of 64 bits. In other pairs, a code shared by chance (once in some ten million pairs of lines) can
@@ -58,16 +58,11 @@ def least_shared(size: Column, percent: int) -> Column:
     return F.ceil(F.lit(percent) * size / (100 + percent))
 
 
-def early_shared(shared: Column) -> Column:
-    """How many of the words that two lines share are looked for in their first places: one, and one more for every 48."""
-    return F.floor(shared / 48) + 1
-
-
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """``(id, doc_id, line_no, n, sketch, codes, words)``: the first line with each set of words, whose hash is ``words``.
+    """``(id, doc_id, line_no, n, lower, upper, codes, words)``: the first line with each set of words, whose hash is ``words``.
 
-    Bit ``b`` of the sketch is the parity of the codes that fall on it, so two sets differ in at least
-    as many words as their sketches do in bits.
+    ``lower`` and ``upper`` are a sketch of 128 bits. Each is the parity of the codes that fall on it, so two sets differ in at
+    least as many words as their sketches do in bits.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     hashed = lines.select("doc_id", "line_no", word_hashes(F.col("line")).alias("hashes"))
@@ -77,19 +72,23 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     first = ordered.withColumn("place", F.row_number().over(same))
     # Lines without words are dropped last: an earlier filter would compute the codes twice.
     first = first.where((F.col("place") == 1) & (F.size("codes") > 0))
-    parity = F.aggregate(
-        "codes", F.lit(0).cast("long"),
-        lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(63))),
-    )
+
+    def parity(upper: bool) -> Column:
+        return F.aggregate(
+            F.filter("codes", lambda c: (c.bitwiseAND(64) > 0) == upper), F.lit(0).cast("long"),
+            lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(63))),
+        )
+
     return first.select(
-        F.monotonically_increasing_id().alias("id"), "doc_id", "line_no", F.size("codes").alias("n"), parity.alias("sketch"), "codes", "words"
+        F.monotonically_increasing_id().alias("id"), "doc_id", "line_no", F.size("codes").alias("n"),
+        parity(False).alias("lower"), parity(True).alias("upper"), "codes", "words",
     )
 
 
 def may_match(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches of two lines allow the similarity."""
     size = F.col(f"{a}.n") + F.col(f"{b}.n")
-    differ = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+    differ = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("lower", "upper"))
     return (
         (F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent)
         & (differ <= size - 2 * least_shared(size, percent))
@@ -119,46 +118,54 @@ def later_of(pairs: DataFrame, lines: DataFrame, percent: int, made: list[str])
     return pairs.join(x, "x").join(y, "y").where(similar).select(later.alias("id")).distinct()
 
 
-def near_leaders(lines: DataFrame, percent: int, made: list[str]) -> DataFrame:
-    """Lines similar to the first line with the same four least, or greatest, codes.
+def shared_keys(percent: int) -> Column:
+    """Keys of a line, of which any two similar lines have one in common.
 
-    This settles nearly all copies of a much-changed line in one comparison each, so that the join
+    A key is a word and the next one in order of rarity. A word that only one of two lines has parts two such neighbours in the other and
+    takes two from its own, so a line needs two keys for each word that it can have alone, and one more. Below 75%, every
+    neighbour may be parted, and the keys are single words.
+    """
+    n, spare = F.col("n"), (100 - percent) * F.col("n")
+    if percent < 75:
+        return F.slice("codes", 1, (F.floor(spare / 100) + 1).cast("int")).cast("array<bigint>")
+    first = F.slice("codes", 1, F.least(F.floor(2 * spare / 100) + 1, n - 1).cast("int"))
+    return F.transform(first, lambda c, i: F.call_function("shiftleft", c.cast("long"), F.lit(32)) + F.get("codes", i + 1))
+
+
+def shared_lines(lines: DataFrame, percent: int, made: list[str]) -> DataFrame:
+    """``(key, id, doc_id, line_no, n, lower, upper)`` for each key that two lines or more have.
+
+    Most keys belong to one line only. They are dropped first, so what the joins need to know of a line goes with few.
+    """
+    keys = lines.select("id", F.explode(shared_keys(percent)).alias("key"))
+    times = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    keys = staged(keys.withColumn("times", times).where("times > 1").drop("times"), "shared-keys", own := [])
+    free_shuffles(lines.sparkSession)
+    shared = staged(keys.join(lines.select(*PLACE, "n", "lower", "upper"), "id"), "shared-lines", made)
+    remove_own_path(lines.sparkSession, own.pop())
+    return shared
+
+
+def near_leaders(keys: DataFrame, lines: DataFrame, percent: int, made: list[str]) -> DataFrame:
+    """Lines similar to the first line with one of their keys.
+
+    This settles nearly all copies of a much-changed line in one comparison for each key, so that the join
     that follows doesn't meet every copy with every other.
     """
-    ends = lines.select(*PLACE, "n", "sketch", F.sort_array("codes").alias("codes"))
-    keys = F.array(F.xxhash64(F.slice("codes", 1, 4)), F.xxhash64(F.slice("codes", F.greatest(F.col("n") - 3, F.lit(1)), F.lit(4))))
-    keyed = ends.select(*PLACE, "n", "sketch", keys.alias("keys")).withColumn("key", F.explode("keys")).drop("keys")
+    about = ("id", "n", "lower", "upper")
     same = Window.partitionBy("key").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    met = keyed.select(
-        F.struct("id", "n", "sketch").alias("a"), F.struct(*[F.first(c).over(same).alias(c) for c in ("id", "n", "sketch")]).alias("b")
-    )
+    met = keys.select(F.struct(*about).alias("a"), F.struct(*[F.first(c).over(same).alias(c) for c in about]).alias("b"))
     pairs = met.where((F.col("a.id") != F.col("b.id")) & may_match("a", "b", percent))
     return later_of(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct(), lines, percent, made)
 
 
-def near_others(lines: DataFrame, settled: DataFrame, percent: int, made: list[str]) -> DataFrame:
-    """Lines similar to any earlier line, but for the ``settled`` ones.
-
-    Long lines must share several words in their first places, as one is often shared by chance. Lines that share
-    ``s`` words share ``k`` of them before either has fewer than ``s - k + 1`` words left.
-    """
-    n = F.col("n")
-    prefix = F.slice("codes", 1, (n - F.ceil(F.lit(percent) * n / 100) + early_shared(n)).cast("int"))
-    marked = lines.select(*PLACE, "n", "sketch", prefix.alias("prefix")).join(settled.withColumn("done", F.lit(True)), "id", "left")
-    # Written, so that both sides of the join below share one shuffle.
-    marked = staged(marked.select(*PLACE, "n", "sketch", F.col("done").isNull().alias("open"), "prefix"), "line-prefixes", made)
-    free_shuffles(lines.sparkSession)
-    words = marked.select(*PLACE, "n", "sketch", "open", F.posexplode("prefix").alias("place", "code"))
-    a, b = words.alias("a"), words.alias("b")
-    left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    shared = least_shared(F.col("a.n") + F.col("b.n"), percent)
+def near_others(keys: DataFrame, lines: DataFrame, percent: int, made: list[str]) -> DataFrame:
+    """Lines whose keys are ``open`` that are similar to any earlier line."""
+    a, b = keys.alias("a"), keys.alias("b")
     # Both sides use the same columns and have no filter of their own, or each would take a shuffle.
     earlier = (F.col("a.open") | F.col("b.open")) & F.when(F.col("b.open"), F.struct(*[f"a.{c}" for c in PLACE]) < F.struct(*[f"b.{c}" for c in PLACE]))
-    met = a.join(b, F.col("a.code") == F.col("b.code")).where(earlier & may_match("a", "b", percent) & (left > shared - early_shared(shared)))
-    pairs = met.groupBy(F.col("a.id").alias("x"), F.col("b.id").alias("y")).agg(
-        F.count(F.lit(1)).alias("early"), F.first(early_shared(shared)).alias("least")
-    )
-    return later_of(pairs.where("early >= least").select("x", "y"), lines, percent, made)
+    met = a.join(b, F.col("a.key") == F.col("b.key")).where(earlier & may_match("a", "b", percent))
+    return later_of(met.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct(), lines, percent, made)
 
 
 def unmatched_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -170,9 +177,16 @@ def unmatched_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     spark, made = docs.sparkSession, []
     lines = staged(distinct_lines(docs), "lines", made)
     free_shuffles(spark)
-    led = staged(near_leaders(lines, percent, made), "led-lines", made)
+    keys = shared_lines(lines, percent, all_keys := [])
+    free_shuffles(spark)
+    led = staged(near_leaders(keys, lines, percent, made), "led-lines", made)
+    free_shuffles(spark)
+    marked = keys.join(led.withColumn("done", F.lit(True)), "id", "left").withColumn("open", F.col("done").isNull()).drop("done")
+    # Written, so that both sides of the next join share one shuffle.
+    marked = staged(marked, "marked-lines", made)
+    remove_own_path(spark, all_keys.pop())
     free_shuffles(spark)
-    met = staged(near_others(lines, led, percent, made), "met-lines", made)
+    met = staged(near_others(marked, lines, percent, made), "met-lines", made)
     free_shuffles(spark)
     kept = staged(lines.select("id", "doc_id", "line_no").join(led.union(met), "id", "left_anti").drop("id"), "kept-lines")
     free_shuffles(spark)

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import decontamination, line_dedup, quality_rules, repeated_passages, simhash
@@ -39,6 +40,26 @@ def test_long_lines_that_share_words_by_chance_are_not_compared(spark, monkeypat
     assert sum(compared) < 300
 
 
+def test_lines_with_one_word_in_common_do_not_meet(spark):
+    lines = [" ".join(["shared", *(f"w{i}x{k}" for k in range(9))]) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*lines, lines[3] + " more"])), "doc_id long, text string")
+    met = line_dedup.shared_lines(line_dedup.distinct_lines(docs).localCheckpoint(), 80, [])
+    assert {r.doc_id for r in met.select("doc_id").distinct().collect()} == {3, 200}
+
+
+@pytest.mark.parametrize("percent", [50, 70, 75, 80, 90])
+def test_similar_lines_of_all_sizes_match_brute_force(spark, percent):
+    random = np.random.default_rng(percent)
+    sets = []
+    for _ in range(250):
+        base = set(sets[random.integers(len(sets))]) if sets and random.random() < 0.8 else set(random.choice(400, random.integers(1, 40), replace=False).tolist())
+        changed = set(random.choice(400, random.integers(0, 2 + len(base) // 5)).tolist())
+        sets.append(base ^ changed or {0})
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in sorted(s))) for i, s in enumerate(sets)], "doc_id long, text string")
+    expected = {i for i, s in enumerate(sets) if not any(100 * len(s & t) >= percent * len(s | t) for t in sets[:i])}
+    assert {r.doc_id for r in line_dedup.unmatched_lines(docs, percent).collect()} == expected
+
+
 def test_passages_match_brute_force(docs, texts):
     length = 35
     count = Counter(tuple(w[k : k + length]) for w in map(words, texts) for k in range(len(w) - length + 1))
