@@ -216,10 +216,11 @@ def with_ordinary_words(docs: DataFrame, least: int = 3) -> DataFrame:
     beside = F.concat(*[F.regexp_extract_all("text", F.lit(BARE_ADDRESS), F.lit(group)) for group in (1, 2)])
     asked = docs.where(bare).select(key.alias("row"), F.explode(F.transform(beside, F.lower)).alias("word")).distinct()
     asked = staged(asked, "words-beside-at")  # Spark then knows its size, and sends it to the texts if it is small
-    held = docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(PROSE_WORD), F.lit(1)))).alias("form")).withColumn("word", F.lower("form"))
+    held = docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(PROSE_WORD), F.lit(1)))).alias("form"))
+    # Counted before the join, which then meets each word once and not once for each text that holds it.
     common = (
-        held.join(asked.select("word").distinct(), "word").groupBy("word")
-        .agg(F.count_if(F.col("form") == F.col("word")).alias("lower"), F.count(F.lit(1)).alias("n"))
+        held.groupBy(F.lower("form").alias("word"))
+        .agg(F.count_if(F.col("form") == F.lower("form")).alias("lower"), F.count(F.lit(1)).alias("n"))
         .where((F.col("lower") >= least) & (2 * F.col("lower") > F.col("n")))
     )
     found = asked.join(common, "word").groupBy("row").agg(F.collect_set("word").alias("ordinary"))
