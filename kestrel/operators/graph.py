@@ -54,24 +54,21 @@ def pagerank(
     change and dangling mass are observed while it is written, so each step
     is one job.
 
-    The edges are shuffled once, by ``src``, and kept in order; a step moves only ranks and what nodes pass on.
+    The edges are worked out and shuffled once, by ``src``, and kept in order; a step moves only ranks and what nodes pass on.
     Its joins are merge joins: sending the ranks to all tasks would take them through the driver in every step.
     """
-    if nodes is None:
-        nodes = edges.select(F.col("src").alias("node")).union(
-            edges.select(F.col("dst").alias("node"))
-        ).distinct()
     # Adaptive execution keeps a partition count that is asked for, so the joins below find the edges in place.
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = edges.select("src", "dst").repartition(partitions, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    if nodes is None:
+        nodes = placed.select(F.col("src").alias("node")).union(placed.select(F.col("dst").alias("node"))).distinct()
     out_degree = placed.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    n = nodes.count()
+    first = stored(nodes.join(out_degree.hint("merge"), nodes.node == out_degree.src, "left").select("node", "deg"), "first-ranks")
+    n = first.count()
     if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = stored(
-        nodes.join(out_degree.hint("merge"), nodes.node == out_degree.src, "left").select("node", "deg", F.lit(1.0 / n).alias("rank")), "first-ranks"
-    )
-    dangling_mass = ranks.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
+        return first.select("node", F.lit(None).cast("double").alias("rank"))
+    ranks = first.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = first.where(F.col("deg").isNull()).count() / n
     spark = edges.sparkSession
     steps_root = fresh_path(spark, "pagerank")
     for step in range(max_iter):

@@ -82,3 +82,16 @@ def test_pagerank_steps_broadcast_no_table(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     graph.pagerank(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2)], "src long, dst long"), tol=1e-2)
     assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_pagerank_works_out_its_edges_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([(i, (i * 7 + 1) % 50) for i in range(60)], "src long, dst long").mapInArrow(counted, "src long, dst long")
+    assert graph.pagerank(edges).count() == 60
+    assert rows.value == 60
